@@ -57,3 +57,24 @@ def exact_percentile(df: DataFrame, group: Sequence[str], value: str, q: float,
         F.max(F.when(rank == F.col("_hi"), F.col("_x"))).alias("_xhi"),
         F.first("_frac").alias("_frac"))
     return agg.select(*group, (F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_frac")).alias(out))
+
+
+def prefix_max_before(df: DataFrame, order: str, value: str, out: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Add `out`: the largest `value` over rows whose `order` is strictly smaller.
+
+    Rows are range-partitioned on `order`; each partition takes a running
+    maximum of its own rows, and the maxima of earlier partitions (one row
+    per partition) supply the rest. Rows tied on `order` never see each other.
+    """
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    per_key = df.groupBy(order).agg(F.max(value).alias("_kmax"))
+    ranged = per_key.repartitionByRange(n, F.col(order)).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_lmax", F.max("_kmax").over(w))
+    pmax = ranged.groupBy("_pid").agg(F.max("_kmax").alias("_pm"))
+    carry = pmax.select("_pid", F.max("_pm").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    keyed = local.join(F.broadcast(carry), "_pid").select(
+        order, F.greatest(F.col("_lmax"), F.col("_carry")).alias(out))
+    return df.join(keyed, order, "left")

@@ -331,3 +331,66 @@ def quarantine_entries(typed: DataFrame, run_id: str, validated_at: Column | Non
 
 def new_run_id() -> str:
     return str(uuid.uuid4())
+
+
+def all_rule_failures(elements: DataFrame) -> DataFrame:
+    """Rule failures of every family for every element copy in a single pass.
+
+    Each distinct field's text is extracted once for all families, then the
+    family's rule array is picked by a CASE on the family, so the bodies are
+    parsed and scanned once however many families there are. Adds the
+    columns needed for registry checks: `_asset` (maintenance equipment_id)
+    and `_site` (facility event facility_id).
+    """
+    routed = with_payload(route(elements))
+    names = sorted({f.name for fam in FAMILIES for f in fam.fields})
+    keep = ["raw_id", "position", "family", "event_id_text", NESTED, PAYLOAD, ELEMENT]
+    texts = routed.select(*keep, *[field_text(n).alias("_t_" + n) for n in names])
+    errors = None
+    for fam in FAMILIES:
+        t = {f.name: F.col("_t_" + f.name) for f in fam.fields}
+        values = {f.name: f.value(t[f.name]) for f in fam.fields}
+        if fam is ENVIRONMENTAL:
+            values = _converted_sensor(values)
+        rules: list[tuple[str, Column]] = []
+        for f in fam.fields:
+            rules += f.rules(t[f.name], values[f.name])
+        if fam is ENVIRONMENTAL:
+            rules.append(_plausible_rule(values))
+        cond = F.col("family").isin(*fam.families)
+        if fam.element_filter is not None:
+            cond = cond & fam.element_filter()
+        errors = (F.when(cond, C.rule_array(rules)) if errors is None
+                  else errors.when(cond, C.rule_array(rules)))
+    asset = F.when(F.col("family") == "maintenance", C.clean_text(F.col("_t_equipment_id")))
+    site = F.when(F.col("family") == "facility", C.clean_upper(F.col("_t_facility_id")))
+    return texts.select("raw_id", "position", "family", C.clean_text("_t_event_id").alias("event_id"),
+                        errors.alias("errors"), asset.alias("_asset"), site.alias("_site"))
+
+
+def quarantine_log_rows(elements: DataFrame, asset_ids: DataFrame, site_ids: DataFrame, run_id: str,
+                        validated_at: Column | None = None) -> DataFrame:
+    """The validation log: one row per element copy and failed rule, unknown
+    types and corrupt bodies included; auxiliary elements are not logged.
+
+    `asset_ids` and `site_ids` hold one column `_rid` of trimmed registry ids.
+    """
+    now = validated_at if validated_at is not None else F.current_timestamp()
+    fails = all_rule_failures(elements)
+    a = asset_ids.select(F.col("_rid").alias("_a")).distinct().withColumn("_ka", F.lit(True))
+    s = site_ids.select(F.col("_rid").alias("_s")).distinct().withColumn("_ks", F.lit(True))
+    j = fails.join(a, fails["_asset"] == a["_a"], "left").join(s, fails["_site"] == s["_s"], "left")
+    extra = F.array(F.when(F.col("_asset").isNotNull() & F.col("_ka").isNull(), F.lit("equipment_id_orphan")),
+                    F.when(F.col("_site").isNotNull() & F.col("_ks").isNull(), F.lit("facility_id_orphan")))
+    reasons = (F.when(F.col("family") == "quarantine", F.array(F.lit("unknown_type")))
+               .when(F.col("errors").isNotNull(),
+                     F.concat(F.col("errors"), F.filter(extra, lambda x: x.isNotNull()))))
+    logged = j.select(F.col("raw_id").cast("long"), F.col("position").cast("int"), "event_id", "family",
+                      F.explode(reasons).alias("reason"))
+    corrupt = elements.filter("is_corrupt").select(
+        F.col("raw_id").cast("long"), F.lit(None).cast("int").alias("position"),
+        F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("string").alias("family"),
+        F.lit("corrupt_body").alias("reason"))
+    return logged.unionByName(corrupt).select(
+        "raw_id", "position", "event_id", "family", "reason", F.lit("silver").alias("stage"),
+        F.lit("raw_events").alias("source_table"), now.alias("validated_at"), F.lit(run_id).alias("run_id"))

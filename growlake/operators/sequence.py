@@ -124,3 +124,19 @@ def first_in_segment(df: DataFrame, key: Sequence[str], order: Sequence[str], se
     okey = F.struct(*[F.col(c) for c in order])
     firsts = df.groupBy(*key, segment).agg(F.min_by(F.col(value), okey).alias(out))
     return df.join(firsts, [*key, segment], "left")
+
+
+def running_max(df: DataFrame, key: Sequence[str], order: Sequence[str], value: Column,
+                out: str, bucket: Column, inclusive: bool = True) -> DataFrame:
+    """Add `out`: the largest `value` over this (unless not `inclusive`) and all
+    earlier rows of the key; `value` may be a struct, compared field by field."""
+    key = list(key)
+    b = _bucketed(df, bucket).withColumn("_v", value)
+    w = Window.partitionBy(*key, BUCKET).orderBy(*_order(order))
+    hi = Window.currentRow if inclusive else -1
+    b = b.withColumn("_in", F.max("_v").over(w.rowsBetween(Window.unboundedPreceding, hi)))
+    tot = b.groupBy(*key, BUCKET).agg(F.max("_v").alias("_t"))
+    wb = Window.partitionBy(*key).orderBy(F.col(BUCKET).asc_nulls_first())
+    tot = tot.select(*key, BUCKET, F.max("_t").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
+    j = b.join(tot, [*key, BUCKET], "left")
+    return j.withColumn(out, F.greatest(F.col("_in"), F.col("_off"))).drop("_v", "_in", "_off", BUCKET)

@@ -110,27 +110,8 @@ def silver_facility(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_log(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
     """Every failed rule of every element copy, plus unknown types and corrupt bodies."""
-    run_id = run_id or R.new_run_id()
-    els = elements(spark, base)
-    now = F.current_timestamp()
-    parts = [R.quarantine_entries(typed(spark, base, fam, els), run_id, now) for fam in R.FAMILIES]
-    routed = R.route(els)
-    unknown = routed.filter(F.col("family") == "quarantine").select(
-        F.col("raw_id").cast("long"), F.col("position").cast("int"),
-        C.clean_text("event_id_text").alias("event_id"), F.col("family"),
-        F.lit("unknown_type").alias("reason"), F.lit("silver").alias("stage"),
-        F.lit("raw_events").alias("source_table"), now.alias("validated_at"),
-        F.lit(run_id).alias("run_id"))
-    corrupt = els.filter("is_corrupt").select(
-        F.col("raw_id").cast("long"), F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("string").alias("family"),
-        F.lit("corrupt_body").alias("reason"), F.lit("silver").alias("stage"),
-        F.lit("raw_events").alias("source_table"), now.alias("validated_at"),
-        F.lit(run_id).alias("run_id"))
-    out = unknown.unionByName(corrupt)
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+    return R.quarantine_log_rows(elements(spark, base), _asset_ids(spark, base), _site_ids(spark, base),
+                                 run_id or R.new_run_id())
 
 
 def quarantine_rate(spark: SparkSession, base: str) -> DataFrame:
