@@ -394,3 +394,11 @@ def quarantine_log_rows(elements: DataFrame, asset_ids: DataFrame, site_ids: Dat
     return logged.unionByName(corrupt).select(
         "raw_id", "position", "event_id", "family", "reason", F.lit("silver").alias("stage"),
         F.lit("raw_events").alias("source_table"), now.alias("validated_at"), F.lit(run_id).alias("run_id"))
+
+
+def first_arrival(df: DataFrame, key: str = "event_id", arrival: str = "ingested_at") -> DataFrame:
+    """One row per `key`: the copy that arrived first, so the choice never
+    depends on partitioning even when re-deliveries disagree."""
+    rest = [c for c in df.columns if c != key]
+    return (df.groupBy(key).agg(F.min_by(F.struct(*rest), F.col(arrival)).alias("_r"))
+            .select(key, "_r.*"))

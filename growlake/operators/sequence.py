@@ -25,13 +25,10 @@ def hour_bucket(ts: str) -> Column:
     return F.date_trunc("hour", F.col(ts))
 
 
-_NO_TIME = F.lit("0001-01-01 00:00:00").cast("timestamp")
-
-
 def _bucketed(df: DataFrame, bucket: Column) -> DataFrame:
     # Rows without a timestamp sort first and share the earliest bucket, so a
     # sentinel keeps them joinable without breaking the bucket order.
-    return df.withColumn(BUCKET, F.coalesce(bucket, _NO_TIME))
+    return df.withColumn(BUCKET, F.coalesce(bucket, F.lit("0001-01-01 00:00:00").cast("timestamp")))
 
 
 def _order(order: Sequence[str]) -> list[Column]:

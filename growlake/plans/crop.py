@@ -12,6 +12,7 @@ from growlake.functions.lookups import (
     CROP_EVENT_TYPES, CROP_LIFECYCLE_TYPES, CROP_TELEMETRY_TYPES, LIFECYCLE_STAGES,
 )
 from growlake.operators import sequence as S
+from growlake.operators.refine import first_arrival
 from growlake.operators.joins import asof_latest
 from growlake.session import use_utc
 from growlake.sources.tables import read_table
@@ -26,7 +27,7 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def events(spark: SparkSession, base: str) -> DataFrame:
-    return readings(spark, base).dropDuplicates(["event_id"])
+    return first_arrival(readings(spark, base))
 
 
 def telemetry(spark: SparkSession, base: str) -> DataFrame:
@@ -186,7 +187,7 @@ def _zone(df: DataFrame) -> DataFrame:
 def irrigation_match(spark: SparkSession, base: str) -> DataFrame:
     """Each crop telemetry event with the latest irrigation reading of its zone within six hours."""
     left = _zone(telemetry(spark, base))
-    irr = _zone(read_table(spark, base, "irrigation_readings").dropDuplicates(["event_id"])).select(
+    irr = _zone(first_arrival(read_table(spark, base, "irrigation_readings"))).select(
         "_fac", "_zone", F.col("event_id").alias("irrigation_event_id"),
         F.col("timestamp").alias("irrigation_timestamp"), "irrigation_active", "flow_rate_liters_per_minute",
         "water_delivered_liters", "irrigation_duration_seconds")
@@ -229,8 +230,10 @@ def running_totals(spark: SparkSession, base: str) -> DataFrame:
 # A clamp-add step maps h to min(max(h + a, lo), hi); such maps compose into
 # another map of the same form, which lets the clamped health recurrence be
 # summarised per bucket and chained across buckets.
-MAP = "struct<a:double,lo:double,hi:double>"
-IDENTITY = F.struct(F.lit(0.0).alias("a"), F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi"))
+
+
+def _identity() -> Column:
+    return F.struct(F.lit(0.0).alias("a"), F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi"))
 
 
 def _compose(acc: Column, step: Column) -> Column:
@@ -257,7 +260,7 @@ def crop_exposure(spark: SparkSession, base: str) -> DataFrame:
     ev = ev.withColumn("_step", step).withColumn(S.BUCKET, F.date_trunc("hour", "timestamp"))
     w = Window.partitionBy(*key, S.BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in ORDER])
     prefix = F.aggregate(F.collect_list("_step").over(w.rowsBetween(Window.unboundedPreceding, 0)),
-                         IDENTITY, _compose)
+                         _identity(), _compose)
     ev = ev.withColumn("_prefix", prefix)
     summary = ev.groupBy(*key, S.BUCKET).agg(F.max_by("_prefix", F.struct(*ORDER)).alias("_m")).select(
         *key, S.BUCKET, F.col("_m.a").alias("a"), F.col("_m.lo").alias("lo"), F.col("_m.hi").alias("hi"))

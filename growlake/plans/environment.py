@@ -15,6 +15,7 @@ from growlake.functions.lookups import (
     STABILITY_TYPES, UNIT_CONVERSIONS, WARNING_MARGINS,
 )
 from growlake.operators import sequence as S
+from growlake.operators.refine import first_arrival
 from growlake.operators.ordering import exact_percentile
 from growlake.plans.equipment import span_bounds
 from growlake.session import use_utc
@@ -31,7 +32,7 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
 
 def events(spark: SparkSession, base: str) -> DataFrame:
     """One row per event_id."""
-    return readings(spark, base).dropDuplicates(["event_id"])
+    return first_arrival(readings(spark, base))
 
 
 def convert(value: Column, unit: Column) -> tuple[Column, Column, Column]:

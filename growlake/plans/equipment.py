@@ -16,6 +16,7 @@ from growlake.functions.lookups import (
     EQUIPMENT_TYPES, OPERATING_STATUSES, PUMP_TYPES,
 )
 from growlake.operators import sequence as S
+from growlake.operators.refine import first_arrival
 from growlake.operators.joins import asof_latest, interval_join
 from growlake.operators.ordering import exact_percentile, global_row_number
 from growlake.session import use_utc
@@ -42,15 +43,12 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
 
 def events(spark: SparkSession, base: str) -> DataFrame:
     """One row per event_id (re-deliveries differ only in arrival time)."""
-    return readings(spark, base).dropDuplicates(["event_id"])
+    return first_arrival(readings(spark, base))
 
 
 def first_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """One row per event_id: the copy that arrived first."""
-    r = readings(spark, base)
-    rest = [c for c in r.columns if c != "event_id"]
-    return r.groupBy("event_id").agg(F.min_by(F.struct(*rest), F.col("ingested_at")).alias("_r")).select(
-        "event_id", "_r.*")
+    return first_arrival(readings(spark, base))
 
 
 def type_group(c: str = "equipment_type") -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from growlake.functions import columns as C
 from growlake.functions.lookups import MAINTENANCE_STATUSES
+from growlake.operators.refine import first_arrival
 from growlake.session import use_utc
 from growlake.sources.tables import read_table
 
@@ -20,7 +21,7 @@ EPISODE = ["work_order_id", "maintenance_cycle"]
 def snapshots(spark: SparkSession, base: str) -> DataFrame:
     """One row per work-order snapshot event, status trimmed and upper-cased."""
     use_utc(spark)
-    return (read_table(spark, base, "work_orders").dropDuplicates(["event_id"])
+    return (first_arrival(read_table(spark, base, "work_orders"))
             .withColumn("status", C.upper_trim("maintenance_status")))
 
 
@@ -79,7 +80,7 @@ def mask_pii(spark: SparkSession, base: str) -> DataFrame:
 
 def work_order_rule_errors(spark: SparkSession, base: str) -> DataFrame:
     """Status, technician and asset rules each maintenance snapshot breaks."""
-    s = read_table(spark, base, "work_orders").dropDuplicates(["event_id"])
+    s = first_arrival(read_table(spark, base, "work_orders"))
     reg = read_table(spark, base, "assets").select(F.trim("equipment_id").alias("_rid")).distinct() \
         .withColumn("_known", F.lit(True))
     j = s.join(reg, F.trim(s["equipment_id"]) == reg["_rid"], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from growlake.functions import columns as C
 from growlake.functions.lookups import IRRIGATION_TYPES
 from growlake.operators import sequence as S
+from growlake.operators.refine import first_arrival
 from growlake.session import use_utc
 from growlake.sources.tables import read_table
 
@@ -17,7 +18,7 @@ ZONE = ["facility_id", "zone_id"]
 
 def irrigation_events(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "irrigation_readings").dropDuplicates(["event_id"])
+    return first_arrival(read_table(spark, base, "irrigation_readings"))
 
 
 def irrigation_episodes(spark: SparkSession, base: str) -> DataFrame:
@@ -60,7 +61,7 @@ def irrigation_rule_errors(spark: SparkSession, base: str) -> DataFrame:
 def lighting_summary(spark: SparkSession, base: str) -> DataFrame:
     """Enabled readings and the range of intensity, photoperiod and light integral per site."""
     use_utc(spark)
-    ev = read_table(spark, base, "lighting_readings").dropDuplicates(["event_id"])
+    ev = first_arrival(read_table(spark, base, "lighting_readings"))
     aggs = [F.count("*").alias("readings"), F.count_if(F.col("lighting_enabled") == F.lit(True)).alias("enabled_readings")]
     for c, n in (("lighting_intensity_percent", "intensity"), ("photoperiod_hours", "photoperiod"),
                  ("daily_light_integral", "dli")):
