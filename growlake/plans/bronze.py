@@ -21,6 +21,7 @@ from growlake.session import use_utc
 from growlake.sources.raw import (
     ELEMENT, bronze_rows, field_text, has_payload, parse_bodies, vtext, with_payload,
 )
+from growlake.sources import sinks
 from growlake.sources.tables import read_table
 
 
@@ -29,19 +30,34 @@ def elements(spark: SparkSession, base: str) -> DataFrame:
     return parse_bodies(read_table(spark, base, "raw_events"))
 
 
+BRONZE_COLUMNS = ["raw_id", "position", "event_id", "event_type", "facility_id", "event_time", "event_date",
+                  "is_corrupt", "raw_json", "bronze_ingested_at"]
+
+
 def bronze_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Land every posted body as bronze rows, one per JSON-object element.
 
-    Corrupt bodies are kept whole as one row with `is_corrupt` set.
+    Corrupt bodies are kept whole as one row with `is_corrupt` set. Rows are
+    appended to the bronze table partitioned by facility and event date; a
+    rerun over the same input appends nothing. Returns the bronze table.
     """
-    return bronze_rows(elements(spark, base))
+    rows = bronze_rows(elements(spark, base))
+    table = sinks.write_bronze(rows, sinks.table_for(spark, "bronze", base))
+    return table.select(*BRONZE_COLUMNS)
 
 
 def route_families(spark: SparkSession, base: str) -> DataFrame:
-    """Canonical family (or quarantine) of every parsed element."""
-    routed = R.route(elements(spark, base))
-    return routed.select(F.col("raw_id").cast("long"), F.col("position").cast("int"),
-                         F.col("event_id_text").alias("event_id"), "event_type", "family")
+    """Canonical family (or quarantine) of every parsed element.
+
+    The routed elements are written once, partitioned by family, so each
+    family folder is that family's table and unknown types land in the
+    quarantine folder; silver refinement types each family's columns.
+    """
+    routed = R.route(elements(spark, base)).select(
+        F.col("raw_id").cast("long"), F.col("position").cast("int"), F.col("event_id_text").alias("event_id"),
+        "event_type", "family", "raw_json")
+    table = sinks.publish(routed, "routed_families", {"p_family": F.col("family")})
+    return table.select("raw_id", "position", "event_id", "event_type", "family")
 
 
 def _asset_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -63,61 +79,85 @@ def typed(spark: SparkSession, base: str, fam: R.Family, els: DataFrame | None =
     return t
 
 
+def refine_family(spark: SparkSession, base: str, fam: R.Family, columns: list[str] | None = None,
+                  enrich=None) -> DataFrame:
+    """Refine one family: publish a new version of its silver table and append
+    its failed copies, with the failed rule names, to the quarantine table.
+
+    PII columns are hashed inside the typed projection, before any write.
+    """
+    t = typed(spark, base, fam)
+    one = R.first_copy(t, "event_id", ["received_at", "raw_id", "position"])
+    valid = one.filter(F.size("errors") == 0)
+    if enrich is not None:
+        valid = enrich(valid)
+    cols = columns or [f.name for f in fam.fields]
+    out = sinks.publish(valid.select(*cols), f"silver_{fam.name}")
+    failed = t.filter(F.size("errors") > 0).select(
+        F.col("raw_id").cast("long"), F.col("position").cast("int"), "event_id", "family", "errors")
+    failed.write.mode("append").parquet(sinks.table_for(spark, "quarantine", base) + f"/{fam.name}")
+    return out
+
+
 def silver_equipment(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated, typed, valid equipment events with hashed operator contacts."""
-    return R.silver(typed(spark, base, R.EQUIPMENT), R.EQUIPMENT)
+    return refine_family(spark, base, R.EQUIPMENT)
 
 
 def silver_environmental(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated, unit-standardised, plausible environmental readings."""
-    return R.silver(typed(spark, base, R.ENVIRONMENTAL), R.ENVIRONMENTAL)
+    return refine_family(spark, base, R.ENVIRONMENTAL)
 
 
 def silver_crop(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated, valid crop lifecycle and crop telemetry events."""
-    t = typed(spark, base, R.CROP)
-    one = R.first_copy(t, "event_id", ["received_at", "raw_id", "position"])
     names = [f.name for f in R.CROP.fields]
-    cols = ["event_id", "family"] + [n for n in names if n != "event_id"]
-    return one.filter(F.size("errors") == 0).select(*cols)
+    return refine_family(spark, base, R.CROP, ["event_id", "family"] + [n for n in names if n != "event_id"])
 
 
 def silver_irrigation(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated, valid irrigation readings."""
-    return R.silver(typed(spark, base, R.IRRIGATION), R.IRRIGATION)
+    return refine_family(spark, base, R.IRRIGATION)
 
 
 def silver_lighting(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated, valid lighting readings."""
-    return R.silver(typed(spark, base, R.LIGHTING), R.LIGHTING)
+    return refine_family(spark, base, R.LIGHTING)
 
 
 def silver_maintenance(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated, valid work-order snapshots with repaired enums and hashed technician."""
-    return R.silver(typed(spark, base, R.MAINTENANCE), R.MAINTENANCE)
+    return refine_family(spark, base, R.MAINTENANCE)
 
 
 def silver_facility(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated, valid facility status events with the site's region and island group."""
-    s = R.silver(typed(spark, base, R.FACILITY), R.FACILITY)
     sites = read_table(spark, base, "farm_sites").select("facility_id", "region", "island_group")
-    out = s.join(sites, "facility_id", "left")
-    return out.select("event_id", "facility_id", "operating_status", "active_zones_count",
-                      "total_equipment_count", "overall_health", "power_draw_kw",
-                      "water_circulation_lph", "active_critical_alerts", "region",
-                      "island_group", "timestamp")
+    cols = ["event_id", "facility_id", "operating_status", "active_zones_count", "total_equipment_count",
+            "overall_health", "power_draw_kw", "water_circulation_lph", "active_critical_alerts", "region",
+            "island_group", "timestamp"]
+    return refine_family(spark, base, R.FACILITY, cols, enrich=lambda df: df.join(sites, "facility_id", "left"))
 
 
 def quarantine_log(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
-    """Every failed rule of every element copy, plus unknown types and corrupt bodies."""
-    return R.quarantine_log_rows(elements(spark, base), _asset_ids(spark, base), _site_ids(spark, base),
-                                 run_id or R.new_run_id())
+    """Every failed rule of every element copy, plus unknown types and corrupt bodies.
+
+    The rows are appended to the validation log table; each row keeps raw_id
+    and position, so the failed copy can be read again from bronze and
+    reprocessed. Returns this run's log rows.
+    """
+    run_id = run_id or R.new_run_id()
+    rows = R.quarantine_log_rows(elements(spark, base), _asset_ids(spark, base), _site_ids(spark, base), run_id)
+    path = sinks.table_for(spark, "validation_log", base)
+    rows.write.mode("append").partitionBy("run_id").parquet(path)
+    return spark.read.parquet(path).filter(F.col("run_id") == run_id).select(*rows.columns)
 
 
 def quarantine_rate(spark: SparkSession, base: str) -> DataFrame:
     """Share of incoming deduplicated bronze events that refinement quarantined."""
     els = elements(spark, base)
-    log = quarantine_log(spark, base).filter(F.col("position").isNotNull()).select(
+    log = R.quarantine_log_rows(els, _asset_ids(spark, base), _site_ids(spark, base), "rate").filter(
+        F.col("position").isNotNull()).select(
         "raw_id", "position").distinct().withColumn("_flag", F.lit(1))
     routed = R.route(els).filter(F.col("family") != "auxiliary")
     flagged = routed.join(log, ["raw_id", "position"], "left").select(

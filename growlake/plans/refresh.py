@@ -22,6 +22,7 @@ from growlake.plans import equipment as E
 from growlake.plans import model as M
 from growlake.session import use_utc
 from growlake.sources import sinks
+from growlake.sources.raw import bronze_rows
 from growlake.sources.tables import read_table
 
 RUN_LOG_SCHEMA = ("run_id string, pipeline string, step string, status string, started_at timestamp, "
@@ -52,8 +53,7 @@ def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id:
     raw_count = raw.count()
 
     def bronze() -> tuple[int, int]:
-        rows = B.bronze_ingest(spark, base).withColumn("p_facility", F.coalesce("facility_id", F.lit("_none")))
-        t = sinks.save_table(rows, f"{root}/bronze", ["p_facility", "event_date"])
+        t = sinks.write_bronze(bronze_rows(B.elements(spark, base)), f"{root}/bronze")
         return t.count(), 0
 
     def silver() -> tuple[int, int]:
@@ -65,8 +65,8 @@ def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id:
         return n
 
     def gold() -> tuple[int, int]:
-        dim = sinks.save_table(M.dim_equipment(spark, base), f"{root}/dim_equipment")
-        fact = sinks.save_table(M.gold_equipment_fact(spark, base), f"{root}/fact_equipment", ["date_key"])
+        dim = sinks.save_table(M.equipment_dimension(spark, base), f"{root}/dim_equipment")
+        fact = sinks.save_table(M.equipment_fact(spark, base), f"{root}/fact_equipment", ["date_key"])
         return dim.count() + fact.count(), 0
 
     def kpi() -> tuple[int, int]:

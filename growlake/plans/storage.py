@@ -32,8 +32,13 @@ def wire_json(df: DataFrame, exclude: tuple[str, ...] = ("ingested_at",)) -> Dat
 
 
 def export_wire_json(spark: SparkSession, base: str) -> DataFrame:
-    """Equipment events as wire-format JSON lines, one per event_id."""
-    return wire_json(E.events(spark, base))
+    """Equipment events as wire-format JSON lines, one per event_id, written as
+    gzip text files; returns the lines read back with their event ids."""
+    lines = wire_json(E.events(spark, base))
+    path = sinks.new_table_path(spark, "equipment_wire_json")
+    sinks.write_text_lines(lines, "json", path)
+    back = spark.read.text(path).select(F.col("value").alias("json"))
+    return back.select(F.get_json_object("json", "$.event_id").alias("event_id"), "json")
 
 
 def compact_readings(spark: SparkSession, base: str) -> DataFrame:

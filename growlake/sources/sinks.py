@@ -25,8 +25,26 @@ def warehouse(spark: SparkSession) -> str:
 
 
 def new_table_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one version of table `name`."""
-    return f"{warehouse(spark)}/{name}/v-{uuid.uuid4().hex}"
+    """A fresh folder for one version of table `name`; names sort by creation time."""
+    import time
+    return f"{warehouse(spark)}/{name}/v-{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
+def publish(df: DataFrame, name: str, partitions: Mapping[str, Column] | None = None) -> DataFrame:
+    """Write `df` as a new version of warehouse table `name` and return it read back.
+
+    Partition folders come from derived columns so stored values keep their
+    exact text and type; the read-back has `df`'s columns in `df`'s order.
+    Earlier versions stay until an operator retires them.
+    """
+    path = new_table_path(df.sparkSession, name)
+    cols = df.columns
+    staged = df.select("*", *[c.alias(n) for n, c in (partitions or {}).items()])
+    w = staged.write.mode("errorifexists")
+    if partitions:
+        w = w.partitionBy(*partitions)
+    w.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*cols)
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
@@ -53,13 +71,82 @@ def compact_table(df: DataFrame, path: str, partitions: Mapping[str, Column],
     return df.sparkSession.read.parquet(path).select(*cols)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
+
+
 def append_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch to its own `batch=<id>` folder, replacing any earlier
-    attempt of the same batch, so a replayed batch never duplicates rows."""
-    w = df.write.mode("overwrite")
+    """Write one micro-batch to its own `batch=<id>` folder exactly once.
+
+    A batch id always covers the same input offsets, so a batch whose folder
+    already holds a committed write (`_SUCCESS`) is skipped when the stream
+    replays it after a restart; nothing written earlier is removed.
+    """
+    folder = f"{table_path}/batch={batch_id}"
+    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        return
+    w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{table_path}/batch={batch_id}")
+    w.parquet(folder)
+
+
+def table_for(spark: SparkSession, name: str, source: str) -> str:
+    """The warehouse folder of table `name` built from one source folder, stable
+    across reruns so that idempotent appends can recognise rows already landed."""
+    import hashlib
+    from growlake import __version__
+    digest = hashlib.sha1(f"{source}|{__version__}".encode()).hexdigest()[:16]
+    return f"{warehouse(spark)}/{name}/{digest}"
+
+
+def write_bronze(rows: DataFrame, path: str, keys: Sequence[str] = ("raw_id", "position")) -> DataFrame:
+    """Append bronze rows not yet landed, partitioned by facility and event date,
+    and return the bronze table. Keys compare null-safely, so corrupt bodies
+    (position null) are also landed once."""
+    spark = rows.sparkSession
+    staged = rows.withColumn("p_facility", F.coalesce(F.col("facility_id"), F.lit("_none"))) \
+        .withColumn("p_date", F.col("event_date"))
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        have = spark.read.parquet(path).select(*[F.col(k).alias("_h_" + k) for k in keys]).distinct()
+        cond = None
+        for k in keys:
+            c = staged[k].eqNullSafe(have["_h_" + k])
+            cond = c if cond is None else cond & c
+        staged = staged.join(have, cond, "left_anti")
+    staged.write.mode("append").partitionBy("p_facility", "p_date").parquet(path)
+    return spark.read.parquet(path).drop("p_facility", "p_date")
+
+
+def archive_expired(df: DataFrame, day: str, cutoff: Column, archive_path: str, keep_path: str) -> DataFrame:
+    """Retention for one table: archive rows of days before `cutoff`, verify the
+    archive, then write the kept rows as the table's new version.
+
+    The archive is compressed Parquet partitioned by day; it is verified by
+    row count and an order-independent row hash per day before the kept
+    version is written, so the live table drops only verified days. Nothing
+    is deleted; readers switch to `keep_path` afterwards. Returns one row per
+    archived day with its verified counts.
+    """
+    spark = df.sparkSession
+    expired = df.filter(F.col(day) < cutoff)
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    (expired.write.mode("overwrite").option("compression", "gzip").partitionBy(day).parquet(archive_path))
+    source = expired.groupBy(day).agg(F.count("*").alias("rows"), F.sum(row_hash).alias("hash"))
+    archived = spark.read.parquet(archive_path).select(*df.columns)
+    check = archived.groupBy(day).agg(F.count("*").alias("archived_rows"),
+                                      F.sum(F.xxhash64(*[F.col(c) for c in df.columns])).alias("archived_hash"))
+    report = source.join(check, day, "full_outer").withColumn(
+        "verified", F.coalesce((F.col("rows") == F.col("archived_rows")) & (F.col("hash") == F.col("archived_hash")),
+                               F.lit(False)))
+    verified_days = report.filter("verified").select(day)
+    kept = df.join(verified_days, day, "left_anti")
+    kept.write.mode("overwrite").partitionBy(day).parquet(keep_path)
+    return report
 
 
 def append_new(df: DataFrame, existing: DataFrame | None, keys: Sequence[str], path: str) -> int:

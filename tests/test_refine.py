@@ -112,3 +112,18 @@ def test_single_pass_quarantine_matches_per_family_rules(spark, sf001):
         per = p if per is None else per.unionByName(p)
     key = ["raw_id", "position", "reason"]
     assert sorted(map(tuple, one.select(*key).collect()), key=str) == sorted(map(tuple, per.select(*key).collect()), key=str)
+
+
+def test_bronze_rerun_appends_nothing(spark, base):
+    first = B.bronze_ingest(spark, base).count()
+    again = B.bronze_ingest(spark, base)
+    assert again.count() == first
+    assert again.select("raw_id", "position").distinct().count() == first
+
+
+def test_refresh_steps_all_succeed(spark, sf001):
+    from growlake.plans import refresh
+    log = refresh.run_refresh(spark, sf001).collect()
+    assert [r.step for r in log] == ["bronze_ingest", "silver_equipment", "gold_equipment", "kpi_data_quality"]
+    assert all(r.status == "SUCCEEDED" for r in log)
+    assert all(r.rows_written > 0 for r in log)
