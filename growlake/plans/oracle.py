@@ -137,3 +137,344 @@ SELECT event_id, crop_batch_id, "timestamp",
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_water_liters
 FROM ev
 """
+
+STATUS = """CASE upper(trim(operating_status)) WHEN 'ONLNE' THEN 'ONLINE' WHEN 'WARNIN' THEN 'WARNING'
+         ELSE upper(trim(operating_status)) END"""
+
+ASSET_EVENTS = f"""
+ae AS (
+  SELECT *, {STATUS} AS st,
+         lead("timestamp") OVER (PARTITION BY equipment_id ORDER BY "timestamp", event_id) AS nxt,
+         lag({STATUS}) OVER (PARTITION BY equipment_id ORDER BY "timestamp", event_id) AS prev_st,
+         lag(power_consumption_kw) OVER (PARTITION BY equipment_id ORDER BY "timestamp", event_id) AS prev_power,
+         row_number() OVER (PARTITION BY equipment_id ORDER BY "timestamp", event_id) AS rn
+  FROM ev WHERE equipment_id IS NOT NULL
+),
+held AS (
+  SELECT *, CASE WHEN nxt IS NULL THEN 0.0 ELSE least(7200.0, (epoch_us(nxt) - epoch_us("timestamp")) / 1e6) END AS hold
+  FROM ae
+)"""
+
+ENERGY_CONSUMPTION_SQL = f"""
+WITH {FIRST_EQUIPMENT_COPY}, {ASSET_EVENTS},
+parts AS (
+  SELECT upper(trim(facility_id)) AS facility_id, "timestamp" AS t0,
+         "timestamp" + to_microseconds(CAST(hold * 1e6 AS BIGINT)) AS t1,
+         coalesce(power_consumption_kw, 0.0) AS p
+  FROM held
+),
+split AS (
+  SELECT facility_id, CAST(date_trunc('month', t0) AS DATE) AS month,
+         p * (epoch_us(least(t1, date_trunc('month', t0) + INTERVAL 1 MONTH)) - epoch_us(t0)) / 3.6e9 AS kwh
+  FROM parts
+  UNION ALL
+  SELECT facility_id, CAST(date_trunc('month', t0) + INTERVAL 1 MONTH AS DATE),
+         p * (epoch_us(t1) - epoch_us(date_trunc('month', t0) + INTERVAL 1 MONTH)) / 3.6e9
+  FROM parts WHERE t1 > date_trunc('month', t0) + INTERVAL 1 MONTH
+)
+SELECT facility_id, month, sum(kwh) AS energy_kwh FROM split GROUP BY 1, 2
+"""
+
+EQUIPMENT_AVAILABILITY_SQL = f"""
+WITH {FIRST_EQUIPMENT_COPY}, {ASSET_EVENTS},
+g AS (
+  SELECT upper(trim(facility_id)) AS facility_id,
+         sum(CASE WHEN st IN ('ONLINE', 'DEGRADED', 'WARNING') THEN hold ELSE 0 END) AS up,
+         sum(CASE WHEN st IN ('ERROR', 'OFFLINE') THEN hold ELSE 0 END) AS down
+  FROM held GROUP BY 1
+)
+SELECT facility_id, CASE WHEN up + down > 0 THEN 100.0 * up / (up + down) END AS value, 99.0 AS target,
+       CASE WHEN up + down > 0 THEN 100.0 * up / (up + down) >= 99 END AS meets_target
+FROM g
+"""
+
+STATE_TRANSITIONS_SQL = f"""
+WITH {FIRST_EQUIPMENT_COPY}, {ASSET_EVENTS}
+SELECT event_id, equipment_id, CASE WHEN rn = 1 THEN NULL ELSE prev_st END AS previous_status,
+       st AS operating_status, "timestamp"
+FROM ae WHERE rn = 1 OR prev_st IS DISTINCT FROM st
+"""
+
+DETECT_STARTUPS_SQL = f"""
+WITH {FIRST_EQUIPMENT_COPY}, {ASSET_EVENTS}
+SELECT event_id, equipment_id, prev_st AS previous_status, power_consumption_kw, prev_power AS previous_power_kw,
+       "timestamp"
+FROM ae WHERE st = 'ONLINE' AND prev_st IN ('DEGRADED', 'WARNING', 'ERROR', 'OFFLINE')
+"""
+
+SERVICES = """
+svc AS (
+  SELECT equipment_id, "timestamp" AS service_ts FROM work_orders
+  WHERE upper(trim(maintenance_status)) = 'COMPLETED' AND equipment_id IS NOT NULL
+),
+seg AS (
+  SELECT ev.*, {status} AS st,
+         (SELECT count(*) FROM svc WHERE svc.equipment_id = ev.equipment_id AND svc.service_ts < ev."timestamp") AS segment
+  FROM ev WHERE equipment_id IS NOT NULL
+)""".replace("{status}", STATUS)
+
+LATCH_ERRORS_SQL = f"""
+WITH {FIRST_EQUIPMENT_COPY}, {SERVICES}
+SELECT event_id, equipment_id, st AS operating_status,
+       CASE WHEN count(*) FILTER (WHERE st = 'ERROR') OVER (
+                 PARTITION BY equipment_id, segment ORDER BY "timestamp", event_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) > 0 THEN 'ERROR' ELSE st END AS latched_status,
+       "timestamp"
+FROM seg
+"""
+
+MAINTENANCE_DUE_SQL = f"""
+WITH {FIRST_EQUIPMENT_COPY}, {SERVICES},
+r AS (
+  SELECT event_id, equipment_id, health,
+         runtime_hours - first_value(runtime_hours) OVER (
+           PARTITION BY equipment_id, segment ORDER BY "timestamp", event_id) AS rss
+  FROM seg
+)
+SELECT event_id, equipment_id, rss AS runtime_since_service,
+       (coalesce(health <= 40, false) OR coalesce(rss >= 500, false)) AS due,
+       CASE WHEN coalesce(health <= 40, false) AND coalesce(rss >= 500, false) THEN 'both'
+            WHEN coalesce(health <= 40, false) THEN 'low_health'
+            WHEN coalesce(rss >= 500, false) THEN 'runtime' END AS reason
+FROM r
+"""
+
+IRRIGATION_EPISODES_SQL = """
+WITH ev AS (
+  SELECT event_id, upper(trim(facility_id)) AS facility_id, upper(trim(zone_id)) AS zone_id, "timestamp",
+         coalesce(irrigation_active, false) AS active, water_delivered_liters
+  FROM irrigation_readings
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+z AS (
+  SELECT *, lag(active) OVER (PARTITION BY facility_id, zone_id ORDER BY "timestamp", event_id) AS prev_active
+  FROM ev WHERE facility_id IS NOT NULL AND zone_id IS NOT NULL
+),
+m AS (
+  SELECT *, sum(CASE WHEN active AND NOT coalesce(prev_active, false) THEN 1 ELSE 0 END) OVER (
+              PARTITION BY facility_id, zone_id ORDER BY "timestamp", event_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM z
+)
+SELECT facility_id, zone_id,
+       min("timestamp") FILTER (WHERE active) AS start_time,
+       min("timestamp") FILTER (WHERE NOT active) AS end_time,
+       count(*) FILTER (WHERE active)::BIGINT AS readings,
+       max(water_delivered_liters) FILTER (WHERE active) AS water_liters
+FROM m WHERE run > 0
+GROUP BY facility_id, zone_id, run
+"""
+
+ALERT_INCIDENTS_SQL = """
+WITH a AS (
+  SELECT entity_id, alert_type, raised_at, alert_id, upper(trim(severity)) AS sev,
+         lag(raised_at) OVER (PARTITION BY entity_id, alert_type ORDER BY raised_at, alert_id) AS prev
+  FROM alerts
+),
+b AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(raised_at) - epoch_us(prev) > 600e6 THEN 1 ELSE 0 END) OVER (
+              PARTITION BY entity_id, alert_type ORDER BY raised_at, alert_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS inc
+  FROM a
+)
+SELECT entity_id, alert_type, min(raised_at) AS incident_start, max(raised_at) AS incident_end,
+       count(*)::BIGINT AS alerts,
+       CASE max(CASE sev WHEN 'LOW' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'HIGH' THEN 3 WHEN 'CRITICAL' THEN 4 END)
+            WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM' WHEN 3 THEN 'HIGH' WHEN 4 THEN 'CRITICAL' END AS max_severity
+FROM b GROUP BY entity_id, alert_type, inc
+"""
+
+CROP_ASOF_IRRIGATION_SQL = """
+WITH l AS (
+  SELECT event_id, upper(trim(facility_id)) AS f, upper(trim(zone_id)) AS z, "timestamp" AS t
+  FROM crop_readings WHERE event_type IN ('crop', 'CropTelemetryEvent')
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+r AS (
+  SELECT event_id, upper(trim(facility_id)) AS f, upper(trim(zone_id)) AS z, "timestamp" AS t,
+         irrigation_active, flow_rate_liters_per_minute, water_delivered_liters
+  FROM irrigation_readings
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+m AS (
+  SELECT l.event_id, r.event_id AS irrigation_event_id, r.t AS irrigation_timestamp, r.irrigation_active,
+         r.flow_rate_liters_per_minute, r.water_delivered_liters,
+         row_number() OVER (PARTITION BY l.event_id ORDER BY r.t DESC, r.event_id DESC) AS k
+  FROM l JOIN r ON l.f = r.f AND l.z = r.z AND r.t <= l.t AND r.t >= l.t - INTERVAL 6 HOUR
+)
+SELECT l.event_id, m.irrigation_event_id, m.irrigation_timestamp, m.irrigation_active,
+       m.flow_rate_liters_per_minute, m.water_delivered_liters
+FROM l LEFT JOIN m ON l.event_id = m.event_id AND m.k = 1
+"""
+
+FACILITY_SNAPSHOT_SQL = """
+WITH last AS (
+  SELECT * FROM equipment_readings
+  WHERE equipment_id IN (SELECT equipment_id FROM assets)
+  QUALIFY row_number() OVER (PARTITION BY equipment_id ORDER BY "timestamp" DESC, event_id DESC) = 1
+),
+s AS (
+  SELECT upper(trim(facility_id)) AS facility_id, health, power_consumption_kw,
+         CASE upper(trim(operating_status)) WHEN 'ONLNE' THEN 'ONLINE' WHEN 'WARNIN' THEN 'WARNING'
+         ELSE upper(trim(operating_status)) END AS st
+  FROM last
+),
+g AS (
+  SELECT facility_id, count(*) AS n, avg(health) AS h, sum(power_consumption_kw) AS p,
+         count(*) FILTER (WHERE st IN ('WARNING', 'ERROR')) AS al
+  FROM s GROUP BY 1
+)
+SELECT f.facility_id, coalesce(g.n, 0)::BIGINT AS assets, coalesce(g.h, 100.0) AS avg_health,
+       CASE WHEN coalesce(g.h, 100.0) >= 70 THEN 'ONLINE' ELSE 'WARNING' END AS status,
+       CASE WHEN g.p > 0 THEN g.p ELSE len(f.zone_ids) * 45.5 END AS power_kw,
+       len(f.zone_ids) * 250.0 AS water_lph, coalesce(g.al, 0)::BIGINT AS alerting_assets
+FROM farm_sites f LEFT JOIN g USING (facility_id)
+"""
+
+WORK_ORDER_BOARD_SQL = """
+WITH s AS (
+  SELECT * FROM work_orders
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+latest AS (
+  SELECT *, upper(trim(maintenance_status)) AS st FROM s
+  QUALIFY row_number() OVER (PARTITION BY work_order_id, maintenance_cycle ORDER BY "timestamp" DESC, event_id DESC) = 1
+)
+SELECT upper(trim(facility_id)) AS facility_id,
+       count(*) FILTER (WHERE st NOT IN ('COMPLETED', 'CANCELLED'))::BIGINT AS open_orders,
+       coalesce(sum(remaining_duration_minutes) FILTER (WHERE st NOT IN ('COMPLETED', 'CANCELLED')), 0)::BIGINT
+         AS remaining_minutes,
+       avg(least(100.0, 100.0 * (estimated_duration_minutes - remaining_duration_minutes) / estimated_duration_minutes))
+         FILTER (WHERE st NOT IN ('COMPLETED', 'CANCELLED') AND estimated_duration_minutes <> 0) AS mean_completion_pct,
+       count(*) FILTER (WHERE st = 'COMPLETED')::BIGINT AS completed_orders
+FROM latest GROUP BY 1
+"""
+
+MEAN_TIME_TO_REPAIR_SQL = """
+WITH s AS (
+  SELECT *, upper(trim(maintenance_status)) AS st FROM work_orders
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+done AS (
+  SELECT work_order_id, maintenance_cycle, "timestamp" AS completed_at, upper(trim(facility_id)) AS facility_id
+  FROM s WHERE st = 'COMPLETED'
+  QUALIFY row_number() OVER (PARTITION BY work_order_id, maintenance_cycle ORDER BY "timestamp", event_id) = 1
+),
+started AS (
+  SELECT work_order_id, maintenance_cycle, min("timestamp") AS started_at FROM s WHERE st = 'IN_PROGRESS'
+  GROUP BY 1, 2
+),
+ep AS (
+  SELECT d.facility_id, (epoch_us(d.completed_at) - epoch_us(coalesce(st.started_at, d.completed_at))) / 6e7 AS mins
+  FROM done d LEFT JOIN started st USING (work_order_id, maintenance_cycle)
+)
+SELECT facility_id, avg(mins) AS value, 45.0 AS target, avg(mins) < 45 AS meets_target FROM ep GROUP BY 1
+"""
+
+MISSING_REPORTERS_SQL = """
+WITH span AS (
+  SELECT min(CAST("timestamp" AS DATE)) AS lo, max(CAST("timestamp" AS DATE)) AS hi FROM equipment_readings
+),
+days AS (SELECT CAST(d AS DATE) AS day FROM span, range(span.lo, span.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+reg AS (SELECT equipment_id, min(changed_at) AS since FROM assets GROUP BY 1),
+rep AS (SELECT DISTINCT equipment_id, CAST("timestamp" AS DATE) AS day FROM equipment_readings WHERE equipment_id IS NOT NULL)
+SELECT days.day, reg.equipment_id
+FROM reg JOIN days ON reg.since < days.day + INTERVAL 1 DAY
+WHERE NOT EXISTS (SELECT 1 FROM rep WHERE rep.equipment_id = reg.equipment_id AND rep.day = days.day)
+"""
+
+INCREMENTAL_EQUIPMENT_MERGE_SQL = """
+WITH r AS (SELECT *, date_trunc('day', ingested_at) AS w FROM equipment_readings),
+span AS (SELECT min(w) AS lo, max(w) AS hi FROM r),
+windows AS (SELECT d AS window_start FROM span, range(span.lo, span.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+latest AS (
+  SELECT * EXCLUDE (ingested_at) FROM r
+  QUALIFY row_number() OVER (PARTITION BY event_id, w ORDER BY ingested_at DESC) = 1
+),
+cmp AS (
+  SELECT w,
+         CASE WHEN lag(w) OVER (PARTITION BY event_id ORDER BY w) IS NULL THEN 'inserted'
+              WHEN row(event_type, facility_id, zone_id, equipment_id, equipment_type, manufacturer, model_number,
+                       operating_status, health, current_load, failure_probability, runtime_hours, vibration_vps,
+                       operating_temperature_c, power_consumption_kw, operator_contact, operator_phone, "timestamp",
+                       schema_version)
+                   IS DISTINCT FROM lag(row(event_type, facility_id, zone_id, equipment_id, equipment_type, manufacturer,
+                       model_number, operating_status, health, current_load, failure_probability, runtime_hours,
+                       vibration_vps, operating_temperature_c, power_consumption_kw, operator_contact, operator_phone,
+                       "timestamp", schema_version)) OVER (PARTITION BY event_id ORDER BY w)
+              THEN 'updated' ELSE 'unchanged' END AS action
+  FROM latest
+)
+SELECT window_start, window_start + INTERVAL 1 DAY AS window_end,
+       (SELECT count(*) FROM r WHERE r.w = window_start)::BIGINT AS rows_read,
+       (SELECT count(*) FROM cmp WHERE cmp.w = window_start AND action = 'inserted')::BIGINT AS rows_inserted,
+       (SELECT count(*) FROM cmp WHERE cmp.w = window_start AND action = 'updated')::BIGINT AS rows_updated,
+       (SELECT count(*) FROM cmp WHERE cmp.w = window_start AND action = 'unchanged')::BIGINT AS rows_unchanged
+FROM windows
+"""
+
+SENSOR_FAULTS_SQL = """
+WITH ev AS (
+  SELECT event_id, upper(trim(facility_id)) AS facility_id, lower(trim(sensor_type)) AS sensor_type, "timestamp",
+         sensor_value
+  FROM sensor_readings
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+o AS (
+  SELECT *, last_value(sensor_value IGNORE NULLS) OVER (
+              PARTITION BY facility_id, sensor_type ORDER BY "timestamp", event_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled_value,
+         CASE WHEN lag(sensor_value) OVER (PARTITION BY facility_id, sensor_type ORDER BY "timestamp", event_id)
+                   IS NOT DISTINCT FROM sensor_value
+                   AND row_number() OVER (PARTITION BY facility_id, sensor_type ORDER BY "timestamp", event_id) > 1
+              THEN 0 ELSE 1 END AS starts
+  FROM ev
+),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY facility_id, sensor_type ORDER BY "timestamp", event_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM o
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY facility_id, sensor_type, run) AS len FROM runs)
+SELECT event_id, facility_id, sensor_type, filled_value, sensor_value IS NULL AS is_dropout,
+       CASE WHEN sensor_value IS NULL THEN 0 ELSE len END::BIGINT AS run_length,
+       CASE WHEN sensor_value IS NULL THEN 0 ELSE len END >= 3 AS is_stuck
+FROM sized
+"""
+
+CROP_STAGE_SUMMARY_SQL = """
+WITH ev AS (
+  SELECT *, upper(trim(lifecycle_stage)) AS stage FROM crop_readings
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+cur AS (
+  SELECT crop_batch_id, stage, health_score, age_days FROM ev
+  QUALIFY row_number() OVER (PARTITION BY crop_batch_id ORDER BY "timestamp" DESC, event_id DESC) = 1
+),
+inactive AS (SELECT DISTINCT crop_batch_id FROM ev WHERE is_active = false),
+c AS (
+  SELECT cur.*, stage <> 'HARVESTED' AND crop_batch_id NOT IN (SELECT crop_batch_id FROM inactive) AS active
+  FROM cur
+),
+stages(lifecycle_stage) AS (VALUES ('GERMINATION'), ('SEEDLING'), ('VEGETATIVE'), ('MATURE'), ('HARVESTED')),
+per AS (
+  SELECT s.lifecycle_stage, count(c.crop_batch_id)::BIGINT AS batches,
+         coalesce(avg(c.health_score), 0.0) AS mean_health, coalesce(avg(c.age_days), 0.0) AS mean_age,
+         count(*) FILTER (WHERE c.active)::BIGINT AS active_batches,
+         count(*) FILTER (WHERE c.stage = 'HARVESTED')::BIGINT AS harvested_batches
+  FROM stages s LEFT JOIN c ON c.stage = s.lifecycle_stage GROUP BY 1
+)
+SELECT * FROM per
+UNION ALL
+SELECT 'ALL', count(*)::BIGINT, coalesce(avg(health_score), 0.0), coalesce(avg(age_days), 0.0),
+       count(*) FILTER (WHERE active)::BIGINT, count(*) FILTER (WHERE stage = 'HARVESTED')::BIGINT
+FROM c
+"""
+
+PROCESSING_LATENCY_SQL = f"""
+WITH {FIRST_EQUIPMENT_COPY},
+d AS (SELECT upper(trim(facility_id)) AS facility_id, (epoch_us(ingested_at) - epoch_us("timestamp")) / 1e6 AS delay FROM ev)
+SELECT facility_id, avg(delay) AS value, quantile_cont(delay, 0.95) AS p95_seconds, max(delay) AS max_seconds,
+       15.0 AS target, avg(delay) < 15 AS meets_target
+FROM d GROUP BY 1
+"""
