@@ -158,8 +158,8 @@ held AS (
 ENERGY_CONSUMPTION_SQL = f"""
 WITH {FIRST_EQUIPMENT_COPY}, {ASSET_EVENTS},
 parts AS (
-  SELECT upper(trim(facility_id)) AS facility_id, "timestamp" AS t0,
-         "timestamp" + to_microseconds(CAST(hold * 1e6 AS BIGINT)) AS t1,
+  SELECT upper(trim(facility_id)) AS facility_id, timezone('UTC', "timestamp") AS t0,
+         timezone('UTC', "timestamp") + to_microseconds(CAST(hold * 1e6 AS BIGINT)) AS t1,
          coalesce(power_consumption_kw, 0.0) AS p
   FROM held
 ),
@@ -373,18 +373,22 @@ SELECT facility_id, avg(mins) AS value, 45.0 AS target, avg(mins) < 45 AS meets_
 
 MISSING_REPORTERS_SQL = """
 WITH span AS (
-  SELECT min(CAST("timestamp" AS DATE)) AS lo, max(CAST("timestamp" AS DATE)) AS hi FROM equipment_readings
+  SELECT min(CAST(timezone('UTC', "timestamp") AS DATE)) AS lo, max(CAST(timezone('UTC', "timestamp") AS DATE)) AS hi
+  FROM equipment_readings
 ),
 days AS (SELECT CAST(d AS DATE) AS day FROM span, range(span.lo, span.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
-reg AS (SELECT equipment_id, min(changed_at) AS since FROM assets GROUP BY 1),
-rep AS (SELECT DISTINCT equipment_id, CAST("timestamp" AS DATE) AS day FROM equipment_readings WHERE equipment_id IS NOT NULL)
+reg AS (SELECT equipment_id, timezone('UTC', min(changed_at)) AS since FROM assets GROUP BY 1),
+rep AS (
+  SELECT DISTINCT equipment_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day
+  FROM equipment_readings WHERE equipment_id IS NOT NULL
+)
 SELECT days.day, reg.equipment_id
 FROM reg JOIN days ON reg.since < days.day + INTERVAL 1 DAY
 WHERE NOT EXISTS (SELECT 1 FROM rep WHERE rep.equipment_id = reg.equipment_id AND rep.day = days.day)
 """
 
 INCREMENTAL_EQUIPMENT_MERGE_SQL = """
-WITH r AS (SELECT *, date_trunc('day', ingested_at) AS w FROM equipment_readings),
+WITH r AS (SELECT *, date_trunc('day', timezone('UTC', ingested_at)) AS w FROM equipment_readings),
 span AS (SELECT min(w) AS lo, max(w) AS hi FROM r),
 windows AS (SELECT d AS window_start FROM span, range(span.lo, span.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
 latest AS (
