@@ -8,6 +8,7 @@ elements from there.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +20,16 @@ from growlake.functions.lookups import (
 from growlake.operators import refine as R
 from growlake.session import use_utc
 from growlake.sources.raw import (
-    ELEMENT, bronze_rows, field_text, has_payload, parse_bodies, vtext, with_payload,
+    ELEMENT, bronze_rows, field_text, has_payload, parse_bodies, raw_json, vtext, with_payload,
 )
 from growlake.sources import sinks
-from growlake.sources.tables import read_table
+from growlake.sources.tables import read_table, spread
 
 
 def elements(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed elements of every posted body, the parse spread over all cores."""
     use_utc(spark)
-    return parse_bodies(read_table(spark, base, "raw_events"))
+    return parse_bodies(spread(read_table(spark, base, "raw_events")))
 
 
 BRONZE_COLUMNS = ["raw_id", "position", "event_id", "event_type", "facility_id", "event_time", "event_date",
@@ -55,7 +57,7 @@ def route_families(spark: SparkSession, base: str) -> DataFrame:
     """
     routed = R.route(elements(spark, base)).select(
         F.col("raw_id").cast("long"), F.col("position").cast("int"), F.col("event_id_text").alias("event_id"),
-        "event_type", "family", "raw_json")
+        "event_type", "family", raw_json().alias("raw_json"))
     table = sinks.publish(routed, "routed_families", {"p_family": F.col("family")})
     return table.select("raw_id", "position", "event_id", "event_type", "family")
 
@@ -86,7 +88,8 @@ def refine_family(spark: SparkSession, base: str, fam: R.Family, columns: list[s
 
     PII columns are hashed inside the typed projection, before any write.
     """
-    t = typed(spark, base, fam)
+    # The typed copies feed two writes; keep them so the bodies are parsed once.
+    t = typed(spark, base, fam).persist(StorageLevel.MEMORY_AND_DISK)
     one = R.first_copy(t, "event_id", ["received_at", "raw_id", "position"])
     valid = one.filter(F.size("errors") == 0)
     if enrich is not None:
@@ -96,6 +99,7 @@ def refine_family(spark: SparkSession, base: str, fam: R.Family, columns: list[s
     failed = t.filter(F.size("errors") > 0).select(
         F.col("raw_id").cast("long"), F.col("position").cast("int"), "event_id", "family", "errors")
     failed.write.mode("append").parquet(sinks.table_for(spark, "quarantine", base) + f"/{fam.name}")
+    t.unpersist()
     return out
 
 
@@ -148,9 +152,10 @@ def quarantine_log(spark: SparkSession, base: str, run_id: str | None = None) ->
     """
     run_id = run_id or R.new_run_id()
     rows = R.quarantine_log_rows(elements(spark, base), _asset_ids(spark, base), _site_ids(spark, base), run_id)
-    path = sinks.table_for(spark, "validation_log", base)
-    rows.write.mode("append").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id).select(*rows.columns)
+    # Each run lands in its own run_id partition folder of the log table.
+    folder = sinks.table_for(spark, "validation_log", base) + f"/run_id={run_id}"
+    rows.drop("run_id").write.mode("append").parquet(folder)
+    return spark.read.parquet(folder).withColumn("run_id", F.lit(run_id)).select(*rows.columns)
 
 
 def quarantine_rate(spark: SparkSession, base: str) -> DataFrame:
@@ -176,7 +181,7 @@ def quarantine_rate(spark: SparkSession, base: str) -> DataFrame:
 def least_healthy_types(spark: SparkSession, base: str) -> DataFrame:
     """Equipment types ranked from least healthy, with their high-risk event counts,
     computed from raw bronze through the silver refinement."""
-    s = silver_equipment(spark, base)
+    s = R.silver(typed(spark, base, R.EQUIPMENT), R.EQUIPMENT)
     g = s.groupBy(F.lower(F.trim("equipment_type")).alias("equipment_type")).agg(
         F.count("*").alias("events"), F.avg("health").alias("avg_health"),
         F.count_if(F.col("failure_probability") >= 0.35).alias("high_risk_events"))

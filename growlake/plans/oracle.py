@@ -482,3 +482,346 @@ SELECT facility_id, avg(delay) AS value, quantile_cont(delay, 0.95) AS p95_secon
        15.0 AS target, avg(delay) < 15 AS meets_target
 FROM d GROUP BY 1
 """
+
+MISSING = "({c} IS NULL OR upper(trim({c})) IN ('', 'N/A', 'UNKNOWN'))"
+
+
+def _missing(c: str) -> str:
+    return MISSING.format(c=c)
+
+
+EQUIPMENT_RULE_ERRORS_SQL = f"""
+WITH {FIRST_EQUIPMENT_COPY},
+b AS (
+  SELECT *,
+    health IS NULL OR health < 0 OR health > 100 AS bh,
+    current_load IS NULL OR current_load < 0 OR current_load > 100 AS bl,
+    runtime_hours IS NULL OR runtime_hours < 0 AS br,
+    failure_probability IS NULL OR failure_probability < 0 OR failure_probability > 1 AS bp,
+    power_consumption_kw IS NULL OR power_consumption_kw <= 0 OR power_consumption_kw > 100 AS bw,
+    operating_temperature_c IS NULL OR operating_temperature_c <= 0 OR operating_temperature_c > 100 AS bt,
+    vibration_vps IS NULL OR vibration_vps <= 0 OR vibration_vps > 20 AS bv
+  FROM ev
+),
+e AS (
+  SELECT event_id, list_filter([
+    CASE WHEN {_missing('equipment_id')} THEN 'equipment_id_missing' END,
+    CASE WHEN {_missing('facility_id')} THEN 'facility_id_missing' END,
+    CASE WHEN {_missing('zone_id')} THEN 'zone_id_missing' END,
+    CASE WHEN bh THEN 'health_range' END, CASE WHEN bl THEN 'current_load_range' END,
+    CASE WHEN br THEN 'runtime_hours_range' END, CASE WHEN bp THEN 'failure_probability_range' END,
+    CASE WHEN bw THEN 'power_consumption_kw_range' END, CASE WHEN bt THEN 'operating_temperature_c_range' END,
+    CASE WHEN bv THEN 'vibration_vps_range' END,
+    CASE WHEN NOT bh AND abs(health - floor(health * 100 + 0.5) / 100) > 1e-9 THEN 'health_precision' END,
+    CASE WHEN NOT bl AND abs(current_load - floor(current_load * 100 + 0.5) / 100) > 1e-9 THEN 'current_load_precision' END,
+    CASE WHEN NOT br AND abs(runtime_hours - floor(runtime_hours * 100 + 0.5) / 100) > 1e-9 THEN 'runtime_hours_precision' END,
+    CASE WHEN NOT bt AND abs(operating_temperature_c - floor(operating_temperature_c * 100 + 0.5) / 100) > 1e-9
+         THEN 'operating_temperature_c_precision' END,
+    CASE WHEN NOT bv AND abs(vibration_vps - floor(vibration_vps * 1000 + 0.5) / 1000) > 1e-9 THEN 'vibration_vps_precision' END,
+    CASE WHEN NOT bp AND abs(failure_probability - floor(failure_probability * 10000 + 0.5) / 10000) > 1e-9
+         THEN 'failure_probability_precision' END
+  ], x -> x IS NOT NULL) AS errors
+  FROM b
+)
+SELECT event_id, errors, len(errors) = 0 AS valid FROM e
+"""
+
+DEFECT_RATES_SQL = """
+WITH r AS (
+  SELECT *, upper(trim(facility_id)) AS f,
+         CASE upper(trim(operating_status)) WHEN 'ONLNE' THEN 'ONLINE' WHEN 'WARNIN' THEN 'WARNING'
+              ELSE upper(trim(operating_status)) END AS st
+  FROM equipment_readings
+),
+flags AS (
+  SELECT f, event_id,
+    ({ms} OR {mz} OR {mt}) AS m,
+    (facility_id <> upper(trim(facility_id))
+      OR (coalesce(operating_status NOT IN ('ONLINE', 'DEGRADED', 'WARNING', 'ERROR', 'OFFLINE'), true)
+          AND coalesce(st IN ('ONLINE', 'DEGRADED', 'WARNING', 'ERROR', 'OFFLINE'), false))) AS fm,
+    coalesce(health < 0 OR health > 100, false) OR coalesce(current_load < 0 OR current_load > 100, false)
+      OR coalesce(runtime_hours < 0, false) OR coalesce(failure_probability < 0 OR failure_probability > 1, false)
+      OR coalesce(power_consumption_kw <= 0 OR power_consumption_kw > 100, false)
+      OR coalesce(operating_temperature_c <= 0 OR operating_temperature_c > 100, false)
+      OR coalesce(vibration_vps <= 0 OR vibration_vps > 20, false) AS o,
+    equipment_id IS NOT NULL AND trim(equipment_id) NOT IN (SELECT trim(equipment_id) FROM assets) AS orph
+  FROM r
+)
+SELECT f AS facility_id, count(*)::BIGINT AS rows,
+       100.0 * (count(*) - count(DISTINCT event_id)) / count(*) AS duplicate_pct,
+       100.0 * count(*) FILTER (WHERE m) / count(*) AS missing_pct,
+       100.0 * count(*) FILTER (WHERE fm) / count(*) AS format_pct,
+       100.0 * count(*) FILTER (WHERE o) / count(*) AS out_of_range_pct,
+       100.0 * count(*) FILTER (WHERE orph) / count(*) AS orphan_pct
+FROM flags GROUP BY 1
+""".format(ms=_missing("operating_status"), mz=_missing("zone_id"), mt=_missing("equipment_type"))
+
+CONVERTED_SENSORS = """
+sv AS (
+  SELECT *, lower(trim(sensor_type)) AS stype,
+         CASE trim(unit) WHEN '°F' THEN (sensor_value - 32) * 5 / 9 WHEN 'uS/cm' THEN sensor_value / 1000
+              WHEN 'klux' THEN sensor_value * 1000 ELSE sensor_value END AS v
+  FROM sensor_readings
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+svp AS (
+  SELECT *, CASE stype WHEN 'water_ph' THEN v BETWEEN 0 AND 14 WHEN 'dissolved_oxygen' THEN v BETWEEN 0 AND 30
+                 WHEN 'electrical_conductivity' THEN v BETWEEN 0 AND 10 WHEN 'air_temperature' THEN v BETWEEN 10 AND 50
+                 WHEN 'humidity' THEN v BETWEEN 10 AND 100 WHEN 'co2' THEN v BETWEEN 300 AND 2500
+                 WHEN 'light_intensity' THEN v BETWEEN 0 AND 100000 ELSE false END AS plausible
+  FROM sv
+)"""
+
+SENSOR_RULE_ERRORS_SQL = f"""
+WITH {CONVERTED_SENSORS},
+e AS (
+  SELECT event_id, list_filter([
+    CASE WHEN {_missing('facility_id')} THEN 'facility_id_missing' END,
+    CASE WHEN {_missing('sensor_type')} THEN 'sensor_type_missing' END,
+    CASE WHEN {_missing('sensor_status')} THEN 'sensor_status_missing' END,
+    CASE WHEN {_missing('weather')} THEN 'weather_missing' END,
+    CASE WHEN coalesce(upper(trim(sensor_status)) NOT IN ('HEALTHY', 'WARNING', 'FAILED'), true) THEN 'sensor_status_enum' END,
+    CASE WHEN coalesce(stype NOT IN ('water_ph', 'dissolved_oxygen', 'electrical_conductivity', 'air_temperature',
+                                     'humidity', 'co2', 'light_intensity'), true) THEN 'sensor_type_enum' END,
+    CASE WHEN v IS NOT NULL AND NOT coalesce(plausible, false) THEN 'sensor_value_range' END
+  ], x -> x IS NOT NULL) AS errors
+  FROM svp
+)
+SELECT event_id, errors, len(errors) = 0 AS valid FROM e
+"""
+
+QUALITY_FLAGS_SQL = f"""
+WITH {CONVERTED_SENSORS}
+SELECT event_id, sensor_type,
+       CASE WHEN upper(trim(sensor_status)) = 'FAILED' THEN 'FAULTY'
+            WHEN v IS NOT NULL AND NOT coalesce(plausible, false) THEN 'OUT_OF_BOUNDS'
+            WHEN v IS NULL THEN 'MISSING_VALUE' ELSE 'GOOD' END AS data_quality_flag
+FROM svp
+"""
+
+CLASSIFY_READINGS_SQL = f"""
+WITH {CONVERTED_SENSORS},
+rng(t, lo, hi, m, slo, shi) AS (VALUES
+  ('water_ph', 5.8, 6.5, 0.08, 5.5, 6.5), ('dissolved_oxygen', 6.0, 10.0, 0.12, 6.0, 10.0),
+  ('electrical_conductivity', 1.8, 3.2, 0.10, 1.2, 2.4), ('air_temperature', 20.0, 28.0, 0.15, 18.0, 28.0),
+  ('humidity', 55.0, 75.0, 0.15, 60.0, 80.0), ('co2', 600.0, 1200.0, 0.20, 600.0, 1500.0),
+  ('light_intensity', 20000.0, 45000.0, 0.25, NULL, NULL))
+SELECT s.event_id, s.stype AS sensor_type,
+       CASE WHEN s.v IS NULL OR r.t IS NULL THEN NULL
+            WHEN s.v BETWEEN r.lo AND r.hi THEN 'in_range'
+            WHEN s.v BETWEEN r.lo - r.m * (r.hi - r.lo) AND r.hi + r.m * (r.hi - r.lo) THEN 'warning'
+            ELSE 'beyond' END AS band,
+       CASE WHEN s.v IS NULL OR r.slo IS NULL THEN NULL ELSE NOT (s.v BETWEEN r.slo AND r.shi) END AS safe_breach
+FROM sv s LEFT JOIN rng r ON s.stype = r.t
+"""
+
+ENVIRONMENTAL_STABILITY_SQL = f"""
+WITH {CONVERTED_SENSORS},
+rng(t, lo, hi) AS (VALUES ('water_ph', 5.8, 6.5), ('dissolved_oxygen', 6.0, 10.0), ('electrical_conductivity', 1.8, 3.2),
+  ('air_temperature', 20.0, 28.0), ('humidity', 55.0, 75.0), ('light_intensity', 20000.0, 45000.0)),
+g AS (
+  SELECT upper(trim(s.facility_id)) AS facility_id, 100.0 * count(*) FILTER (WHERE s.v BETWEEN r.lo AND r.hi) / count(*) AS value
+  FROM sv s JOIN rng r ON s.stype = r.t WHERE s.v IS NOT NULL GROUP BY 1
+)
+SELECT facility_id, value, 98.0 AS target, value >= 98 AS meets_target FROM g
+"""
+
+OUT_OF_RANGE_TREND_SQL = f"""
+WITH {CONVERTED_SENSORS},
+rng(t, lo, hi) AS (VALUES ('water_ph', 5.8, 6.5), ('dissolved_oxygen', 6.0, 10.0), ('electrical_conductivity', 1.8, 3.2),
+  ('air_temperature', 20.0, 28.0), ('humidity', 55.0, 75.0), ('co2', 600.0, 1200.0),
+  ('light_intensity', 20000.0, 45000.0)),
+g AS (
+  SELECT upper(trim(s.facility_id)) AS facility_id, CAST(date_trunc('month', timezone('UTC', s."timestamp")) AS DATE) AS month,
+         CAST(count(*) FILTER (WHERE NOT (s.v BETWEEN r.lo AND r.hi)) AS DOUBLE) AS value
+  FROM sv s JOIN rng r ON s.stype = r.t WHERE s.v IS NOT NULL GROUP BY 1, 2
+)
+SELECT g.facility_id, g.month, g.value, p.value AS target, CASE WHEN p.value IS NOT NULL THEN g.value < p.value END AS meets_target
+FROM g LEFT JOIN g p ON p.facility_id = g.facility_id AND p.month = CAST(g.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+SENSOR_AVAILABILITY_SQL = """
+WITH span AS (
+  SELECT min(CAST(timezone('UTC', "timestamp") AS DATE)) AS lo, max(CAST(timezone('UTC', "timestamp") AS DATE)) AS hi
+  FROM equipment_readings
+),
+days AS (SELECT CAST(d AS DATE) AS day FROM span, range(span.lo, span.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+rep AS (
+  SELECT DISTINCT upper(trim(facility_id)) AS facility_id, lower(trim(sensor_type)) AS st,
+         CAST(timezone('UTC', "timestamp") AS DATE) AS day
+  FROM sensor_readings
+  WHERE sensor_value IS NOT NULL AND coalesce(upper(sensor_status) <> 'FAILED', true)
+    AND lower(trim(sensor_type)) IN ('water_ph', 'dissolved_oxygen', 'electrical_conductivity', 'air_temperature',
+                                     'humidity', 'co2', 'light_intensity')
+),
+n AS (SELECT facility_id, day, count(*) AS k FROM rep GROUP BY 1, 2)
+SELECT f.facility_id, d.day, 100.0 * coalesce(n.k, 0) / 7 AS value, 99.0 AS target,
+       100.0 * coalesce(n.k, 0) / 7 >= 99 AS meets_target
+FROM farm_sites f CROSS JOIN days d LEFT JOIN n ON n.facility_id = f.facility_id AND n.day = d.day
+"""
+
+SENSOR_OFFLINE_SQL = """
+WITH ev AS (
+  SELECT upper(trim(facility_id)) AS facility_id, lower(trim(sensor_type)) AS sensor_type, "timestamp", event_id
+  FROM sensor_readings
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+n AS (
+  SELECT *, lead("timestamp") OVER (PARTITION BY facility_id, sensor_type ORDER BY "timestamp", event_id) AS nxt
+  FROM ev
+),
+latest AS (SELECT max("timestamp") AS m FROM sensor_readings)
+SELECT facility_id, sensor_type, "timestamp" AS last_seen, "timestamp" + INTERVAL 2 HOUR AS offline_at, nxt AS resumed_at
+FROM n, latest
+WHERE (nxt IS NOT NULL AND epoch_us(nxt) - epoch_us("timestamp") > 7200e6)
+   OR (nxt IS NULL AND latest.m > "timestamp" + INTERVAL 2 HOUR)
+"""
+
+ASSET_HISTORY_SCD2_SQL = """
+WITH a AS (SELECT DISTINCT equipment_id, changed_at, upper(trim(zone_id)) AS zone_id, model FROM assets),
+p AS (
+  SELECT *, lag(zone_id) OVER w AS pz, lag(model) OVER w AS pm, row_number() OVER w AS rn
+  FROM a WINDOW w AS (PARTITION BY equipment_id ORDER BY changed_at)
+),
+v AS (
+  SELECT equipment_id, changed_at AS valid_from, zone_id, model FROM p
+  WHERE rn = 1 OR pz IS DISTINCT FROM zone_id OR pm IS DISTINCT FROM model
+)
+SELECT equipment_id, valid_from, lead(valid_from) OVER (PARTITION BY equipment_id ORDER BY valid_from) AS valid_to,
+       zone_id, model, lead(valid_from) OVER (PARTITION BY equipment_id ORDER BY valid_from) IS NULL AS is_current
+FROM v
+"""
+
+CROP_BATCHES = """
+ce AS (
+  SELECT *, upper(trim(lifecycle_stage)) AS stage FROM crop_readings
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+bt AS (
+  SELECT crop_batch_id,
+         arg_max(upper(trim(facility_id)), row("timestamp", event_id)) AS facility_id,
+         arg_max(health_score, row("timestamp", event_id)) AS last_health,
+         bool_or(stage = 'HARVESTED') AS harvested,
+         coalesce(bool_or(is_active = false), false) AS inactive
+  FROM ce GROUP BY 1
+)"""
+
+CROP_MORTALITY_RATE_SQL = f"""
+WITH {CROP_BATCHES},
+g AS (
+  SELECT facility_id,
+         100.0 * count(*) FILTER (WHERE NOT harvested AND (inactive OR coalesce(last_health < 20, false))) / count(*) AS value
+  FROM bt GROUP BY 1
+)
+SELECT facility_id, value, 5.0 AS target, value < 5 AS meets_target FROM g
+"""
+
+CYCLE_COMPLETION_RATE_SQL = f"""
+WITH {CROP_BATCHES},
+g AS (SELECT facility_id, 100.0 * count(*) FILTER (WHERE harvested) / count(*) AS value FROM bt GROUP BY 1)
+SELECT facility_id, value, 98.0 AS target, value >= 98 AS meets_target FROM g
+"""
+
+CROP_HEALTH_SCORE_SQL = f"""
+WITH {CROP_BATCHES},
+rows AS (
+  SELECT b.facility_id, c.health_score,
+         0.20 * abs(c.ambient_temperature_celsius - p.optimal_temp_c) + 0.05 * abs(c.ambient_humidity_percent - p.optimal_humidity_pct)
+         + 4 * abs(c.water_ph - p.optimal_ph) + 1.5 * abs(c.electrical_conductivity - p.optimal_ec) AS s
+  FROM ce c JOIN bt b USING (crop_batch_id)
+  LEFT JOIN crop_specs p ON lower(trim(c.crop_type)) = lower(trim(p.display_name))
+  WHERE NOT b.harvested AND NOT b.inactive
+),
+g AS (
+  SELECT facility_id, avg(health_score) AS a, 100.0 * count(*) FILTER (WHERE s <= 1) / nullif(count(s), 0) AS b FROM rows GROUP BY 1
+),
+v AS (
+  SELECT facility_id, CASE WHEN a IS NULL AND b IS NULL THEN NULL
+                           ELSE (coalesce(a, 0) + coalesce(b, 0)) / ((a IS NOT NULL)::INT + (b IS NOT NULL)::INT) END AS value
+  FROM g
+)
+SELECT facility_id, value, 95.0 AS target, value >= 95 AS meets_target FROM v
+"""
+
+STAGE_ORDER_VIOLATIONS_SQL = """
+WITH ev AS (
+  SELECT event_id, crop_batch_id, "timestamp", upper(trim(lifecycle_stage)) AS stage FROM crop_readings
+  WHERE event_type IN ('CropLifecycleEvent', 'crop_lifecycle', 'crop.batch.lifecycle')
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+o AS (
+  SELECT *, CASE stage WHEN 'GERMINATION' THEN 1 WHEN 'SEEDLING' THEN 2 WHEN 'VEGETATIVE' THEN 3 WHEN 'MATURE' THEN 4
+                 WHEN 'HARVESTED' THEN 5 END AS ord
+  FROM ev
+),
+p AS (
+  SELECT *, lag(stage) OVER w AS prev_stage, lag(ord) OVER w AS prev_ord, row_number() OVER w AS rn
+  FROM o WHERE ord IS NOT NULL AND crop_batch_id IS NOT NULL
+  WINDOW w AS (PARTITION BY crop_batch_id ORDER BY "timestamp", event_id)
+)
+SELECT event_id, crop_batch_id, prev_stage AS previous_stage, stage AS lifecycle_stage,
+       CASE WHEN ord < prev_ord THEN 'regressed' WHEN ord = prev_ord THEN 'repeated' ELSE 'skipped' END AS kind
+FROM p WHERE rn > 1 AND (ord < prev_ord OR ord = prev_ord OR ord > prev_ord + 1)
+"""
+
+MAINTENANCE_IMPACT_SQL = """
+WITH s AS (
+  SELECT *, upper(trim(maintenance_status)) AS st FROM work_orders
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+done AS (
+  SELECT work_order_id, maintenance_cycle, "timestamp" AS completed_at, equipment_id FROM s WHERE st = 'COMPLETED'
+  QUALIFY row_number() OVER (PARTITION BY work_order_id, maintenance_cycle ORDER BY "timestamp", event_id) = 1
+),
+started AS (
+  SELECT work_order_id, maintenance_cycle, min("timestamp") AS s FROM s WHERE st = 'IN_PROGRESS' GROUP BY 1, 2
+),
+ep AS (
+  SELECT d.work_order_id, d.maintenance_cycle, d.equipment_id, coalesce(st.s, d.completed_at) AS started_at, d.completed_at
+  FROM done d LEFT JOIN started st USING (work_order_id, maintenance_cycle)
+),
+r AS (
+  SELECT * FROM equipment_readings
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+)
+SELECT ep.work_order_id, ep.maintenance_cycle, ep.equipment_id, ep.started_at, ep.completed_at,
+       avg(r.health) FILTER (WHERE r."timestamp" >= ep.started_at - INTERVAL 24 HOUR AND r."timestamp" < ep.started_at) AS health_before,
+       avg(r.health) FILTER (WHERE r."timestamp" > ep.completed_at AND r."timestamp" <= ep.completed_at + INTERVAL 24 HOUR) AS health_after,
+       avg(r.failure_probability) FILTER (WHERE r."timestamp" >= ep.started_at - INTERVAL 24 HOUR AND r."timestamp" < ep.started_at)
+         AS risk_before,
+       avg(r.failure_probability) FILTER (WHERE r."timestamp" > ep.completed_at AND r."timestamp" <= ep.completed_at + INTERVAL 24 HOUR)
+         AS risk_after,
+       count(r.event_id) FILTER (WHERE r."timestamp" >= ep.started_at - INTERVAL 24 HOUR AND r."timestamp" < ep.started_at)::BIGINT
+         AS readings_before,
+       count(r.event_id) FILTER (WHERE r."timestamp" > ep.completed_at AND r."timestamp" <= ep.completed_at + INTERVAL 24 HOUR)::BIGINT
+         AS readings_after
+FROM ep LEFT JOIN r ON r.equipment_id = ep.equipment_id
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+PERIOD_TREND_SQL = """
+WITH span AS (
+  SELECT min(CAST(timezone('UTC', "timestamp") AS DATE)) AS lo, max(CAST(timezone('UTC', "timestamp") AS DATE)) AS hi
+  FROM equipment_readings
+),
+days AS (SELECT CAST(d AS DATE) AS day FROM span, range(span.lo, span.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+al AS (
+  SELECT upper(trim(facility_id)) AS facility_id, CAST(timezone('UTC', raised_at) AS DATE) AS day, count(*) AS n
+  FROM alerts WHERE upper(trim(severity)) = 'CRITICAL' GROUP BY 1, 2
+),
+c AS (
+  SELECT * FROM crop_readings
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+),
+cg AS (
+  SELECT upper(trim(facility_id)) AS facility_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+         count(DISTINCT crop_batch_id) FILTER (WHERE upper(trim(lifecycle_stage)) = 'HARVESTED') AS h,
+         avg(biomass_grams) AS b
+  FROM c GROUP BY 1, 2
+)
+SELECT f.facility_id, d.day, coalesce(al.n, 0)::BIGINT AS critical_alerts, coalesce(cg.h, 0)::BIGINT AS harvested_batches,
+       cg.b AS mean_biomass_g
+FROM farm_sites f CROSS JOIN days d
+LEFT JOIN al ON al.facility_id = f.facility_id AND al.day = d.day
+LEFT JOIN cg ON cg.facility_id = f.facility_id AND cg.day = d.day
+"""

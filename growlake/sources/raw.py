@@ -33,13 +33,19 @@ def read_raw_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def is_object(el: str = ELEMENT) -> Column:
+    """True when a variant holds a JSON object: only objects cast to a struct
+    (here one with a field no event carries), and the cast reads no values."""
+    return F.try_variant_get(F.col(el), "$", "struct<_o_:variant>").isNotNull()
+
+
 def parse_bodies(raw: DataFrame) -> DataFrame:
     """One row per JSON-object element of each body, plus one per corrupt body.
 
     Input columns: raw_id, received_at, source_path, body. Output adds
     position (int, null for corrupt bodies), is_corrupt, el (variant, null
-    for corrupt bodies) and raw_json (the element as JSON, or the whole
-    corrupt body).
+    for corrupt bodies) and corrupt_body (the whole body of a corrupt row).
+    `raw_json()` renders the element text where a job outputs it.
     """
     parsed = raw.withColumn("_v", F.try_parse_json("body"))
     first = F.regexp_extract(F.col("body"), r"^\s*(\S)", 1)
@@ -53,12 +59,15 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
                                     F.lit(None).cast("variant").alias(ELEMENT)))
     items = F.when(F.col("is_corrupt"), corrupt_item).otherwise(
         F.transform("_els", lambda e, i: F.struct(i.alias("position"), e.alias(ELEMENT))))
-    exploded = parsed.select("raw_id", "received_at", "source_path", "body", "is_corrupt",
+    exploded = parsed.select("raw_id", "received_at", "source_path", "is_corrupt",
+                             F.when(F.col("is_corrupt"), F.col("body")).alias("corrupt_body"),
                              F.inline(items))
-    exploded = exploded.withColumn(
-        "raw_json",
-        F.when(F.col("is_corrupt"), F.col("body")).otherwise(F.to_json(F.col(ELEMENT))))
-    return exploded.filter(F.col("is_corrupt") | F.startswith(F.col("raw_json"), F.lit("{"))).drop("body")
+    return exploded.filter(F.col("is_corrupt") | is_object())
+
+
+def raw_json() -> Column:
+    """The element as JSON text, or the whole body of a corrupt row."""
+    return F.when(F.col("is_corrupt"), F.col("corrupt_body")).otherwise(F.to_json(F.col(ELEMENT)))
 
 
 def vtext(path: str, el: str = ELEMENT) -> Column:
@@ -132,6 +141,6 @@ def bronze_rows(elements: DataFrame) -> DataFrame:
         et.alias("event_time"),
         F.to_date(et).alias("event_date"),
         F.col("is_corrupt"),
-        F.col("raw_json"),
+        raw_json().alias("raw_json"),
         F.col("received_at").alias("bronze_ingested_at"),
     )

@@ -40,6 +40,9 @@ def publish(df: DataFrame, name: str, partitions: Mapping[str, Column] | None =
     path = new_table_path(df.sparkSession, name)
     cols = df.columns
     staged = df.select("*", *[c.alias(n) for n, c in (partitions or {}).items()])
+    if partitions:
+        # One writer per partition folder keeps each folder to a few large files.
+        staged = staged.repartition(*[F.col(n) for n in partitions])
     w = staged.write.mode("errorifexists")
     if partitions:
         w = w.partitionBy(*partitions)
@@ -106,18 +109,23 @@ def table_for(spark: SparkSession, name: str, source: str) -> str:
 
 def write_bronze(rows: DataFrame, path: str, keys: Sequence[str] = ("raw_id", "position")) -> DataFrame:
     """Append bronze rows not yet landed, partitioned by facility and event date,
-    and return the bronze table. Keys compare null-safely, so corrupt bodies
-    (position null) are also landed once."""
+    and return the bronze table.
+
+    Keys compare null-safely, so corrupt bodies (position null) also land
+    once. The rerun check joins on the partition columns too, so dynamic
+    partition pruning reads only the partitions the new rows fall in.
+    """
     spark = rows.sparkSession
     staged = rows.withColumn("p_facility", F.coalesce(F.col("facility_id"), F.lit("_none"))) \
         .withColumn("p_date", F.col("event_date"))
     if path_exists(spark, f"{path}/_SUCCESS"):
-        have = spark.read.parquet(path).select(*[F.col(k).alias("_h_" + k) for k in keys]).distinct()
-        cond = None
-        for k in keys:
-            c = staged[k].eqNullSafe(have["_h_" + k])
-            cond = c if cond is None else cond & c
+        have = spark.read.parquet(path).select("p_facility", "p_date", *keys)
+        have = have.select(*[F.col(c).alias("_h_" + c) for c in have.columns])
+        cond = staged["p_facility"] == have["_h_p_facility"]
+        for k in ("p_date", *keys):
+            cond = cond & staged[k].eqNullSafe(have["_h_" + k])
         staged = staged.join(have, cond, "left_anti")
+    staged = staged.repartition("p_facility", "p_date")
     staged.write.mode("append").partitionBy("p_facility", "p_date").parquet(path)
     return spark.read.parquet(path).drop("p_facility", "p_date")
 

@@ -84,7 +84,7 @@ def test_silver_cleans_dedupes_and_validates(spark, base):
 
 
 def test_quarantine_log_names_each_failed_rule(spark, base):
-    log = {(r.raw_id, r.position, r.reason) for r in B.quarantine_log(spark, base, "run-1").collect()}
+    log = {(r.raw_id, r.position, r.reason) for r in B.quarantine_log(spark, base, R.new_run_id()).collect()}
     assert (2, 0, "zone_id_missing") in log
     assert (6, 2, "health_range") in log
     assert (4, None, "corrupt_body") in log and (5, None, "corrupt_body") in log
@@ -105,7 +105,7 @@ def test_flatten_envelope_renames_payload_keys(spark, base):
 
 def test_single_pass_quarantine_matches_per_family_rules(spark, sf001):
     els = B.elements(spark, sf001)
-    one = B.quarantine_log(spark, sf001, "r").filter(F.col("family").isin(*[f for fam in R.FAMILIES for f in fam.families]))
+    one = B.quarantine_log(spark, sf001, R.new_run_id()).filter(F.col("family").isin(*[f for fam in R.FAMILIES for f in fam.families]))
     per = None
     for fam in R.FAMILIES:
         p = R.quarantine_entries(B.typed(spark, sf001, fam, els), "r")
