@@ -1,10 +1,12 @@
 """Global ordering operators that never gather all rows into one task.
 
-`global_row_number` numbers rows in a total order: rows are range-
-partitioned and sorted, each partition numbers its own rows, and per-
-partition counts (one row per partition) give the offsets. `exact_percentile`
-builds on it to find the ranks it interpolates between, so exact quantiles
-need no per-group buffer of all values.
+Each operator splits rows by a bucket key that is monotone in the sort order
+(a rounded value, a truncated time, a key prefix) and computed from the data
+alone, so results never depend on how Spark happened to partition or
+coalesce a shuffle. Rows are numbered or accumulated within their bucket in
+parallel, and a small table with one row per bucket supplies the offsets
+from the buckets before. Its size is bounded by the value range and
+precision of the bucket key, not by the number of rows.
 """
 
 from __future__ import annotations
@@ -15,42 +17,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def ranked_by_buckets(df: DataFrame, buckets: Sequence[Column], order: Sequence[Column], out: str,
+                      group: Sequence[str] = ()) -> DataFrame:
+    """Add `out` = 1, 2, ... in `order` (within `group` if given).
+
+    `buckets` must be monotone in `order`: every row of an earlier bucket
+    sorts before every row of a later one. Buckets are numbered in parallel;
+    offsets come from a window over the per-bucket counts.
+    """
+    group = list(group)
+    names = [f"_b{i}" for i in range(len(buckets))]
+    b = df.select("*", *[c.alias(n) for c, n in zip(buckets, names)])
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*group, *names).orderBy(*order)))
+    counts = b.groupBy(*group, *names).agg(F.count("*").alias("_cnt"))
+    wo = Window.partitionBy(*group).orderBy(*[F.col(n) for n in names]) if group else \
+        Window.orderBy(*[F.col(n) for n in names])
+    offsets = counts.select(*group, *names, F.coalesce(
+        F.sum("_cnt").over(wo.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    keys = [*group, *names]
+    return (local.join(offsets, keys).withColumn(out, (F.col("_local") + F.col("_off")).cast("long"))
+            .drop("_local", "_off", *names))
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_number",
-                      partitions: int | None = None) -> DataFrame:
-    """Add `out` = 1, 2, ... in the total order given (ties broken by the order itself)."""
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = ranged.groupBy("_pid").agg(F.count("*").alias("_cnt"))
-    offsets = counts.select("_pid", F.coalesce(
-        F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(out, (F.col("_local") + F.col("_off")).cast("long"))
-            .drop("_pid", "_local", "_off"))
+                      buckets: Sequence[Column] | None = None) -> DataFrame:
+    """Add `out` = 1, 2, ... in the total order given; `buckets` as in `ranked_by_buckets`."""
+    if buckets is None:
+        raise ValueError("global_row_number needs bucket columns monotone in the order")
+    return ranked_by_buckets(df, buckets, order, out)
 
 
 def exact_percentile(df: DataFrame, group: Sequence[str], value: str, q: float,
-                     out: str) -> DataFrame:
+                     out: str, bucket_width: float = 1.0) -> DataFrame:
     """Per group, the q-quantile of non-null `value`, linearly interpolated between
     the two nearest ranks (the mean of the middle pair for a median of an even count).
 
-    Returns one row per group with a non-null value. `group` must name at
-    least one column.
+    Ranks are found with value buckets of `bucket_width`, so no group is
+    gathered whole. Returns one row per group with a non-null value. `group`
+    must name at least one column.
     """
     group = list(group)
     if not group:
         raise ValueError("exact_percentile needs at least one group column")
     vals = df.select(*group, F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
-    order = [F.col(g).asc_nulls_first() for g in group] + [F.col("_x").asc()]
-    numbered = global_row_number(vals, order, "_pos")
-    stats = numbered.groupBy(*group).agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
+    numbered = ranked_by_buckets(vals, [F.floor(F.col("_x") / F.lit(bucket_width))], [F.col("_x")], "_pos", group)
+    stats = vals.groupBy(*group).agg(F.count("*").alias("_n"))
     h = (F.col("_n") - 1) * F.lit(q)
-    stats = stats.select(*group, "_start", "_n", F.floor(h).alias("_lo"), F.ceil(h).alias("_hi"),
-                         (h - F.floor(h)).alias("_frac"))
+    stats = stats.select(*group, F.floor(h).alias("_lo"), F.ceil(h).alias("_hi"), (h - F.floor(h)).alias("_frac"))
     joined = numbered.join(stats, group, "inner")
-    rank = F.col("_pos") - F.col("_start")
+    rank = F.col("_pos") - 1
     picked = joined.filter((rank == F.col("_lo")) | (rank == F.col("_hi")))
     agg = picked.groupBy(*group).agg(
         F.max(F.when(rank == F.col("_lo"), F.col("_x"))).alias("_xlo"),
@@ -59,22 +74,20 @@ def exact_percentile(df: DataFrame, group: Sequence[str], value: str, q: float,
     return agg.select(*group, (F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_frac")).alias(out))
 
 
-def prefix_max_before(df: DataFrame, order: str, value: str, out: str,
-                      partitions: int | None = None) -> DataFrame:
-    """Add `out`: the largest `value` over rows whose `order` is strictly smaller.
+def prefix_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Add `out`: the largest `value` over rows whose `order` (a timestamp) is
+    strictly smaller. Rows tied on `order` never see each other.
 
-    Rows are range-partitioned on `order`; each partition takes a running
-    maximum of its own rows, and the maxima of earlier partitions (one row
-    per partition) supply the rest. Rows tied on `order` never see each other.
+    Distinct `order` values are grouped by minute; within a minute a running
+    maximum over earlier distinct values, and across minutes the maxima of
+    the minutes before, give the answer.
     """
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    per_key = df.groupBy(order).agg(F.max(value).alias("_kmax"))
-    ranged = per_key.repartitionByRange(n, F.col(order)).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_lmax", F.max("_kmax").over(w))
-    pmax = ranged.groupBy("_pid").agg(F.max("_kmax").alias("_pm"))
-    carry = pmax.select("_pid", F.max("_pm").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    keyed = local.join(F.broadcast(carry), "_pid").select(
-        order, F.greatest(F.col("_lmax"), F.col("_carry")).alias(out))
+    per_key = df.groupBy(order).agg(F.max(value).alias("_kmax")).withColumn(
+        "_m", F.date_trunc("minute", F.col(order)))
+    within = Window.partitionBy("_m").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = per_key.withColumn("_lmax", F.max("_kmax").over(within))
+    minutes = per_key.groupBy("_m").agg(F.max("_kmax").alias("_mm"))
+    carry = minutes.select("_m", F.max("_mm").over(
+        Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    keyed = local.join(carry, "_m").select(order, F.greatest(F.col("_lmax"), F.col("_carry")).alias(out))
     return df.join(keyed, order, "left")

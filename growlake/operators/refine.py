@@ -256,25 +256,29 @@ def _plausible_rule(values: dict[str, Column]) -> tuple[str, Column]:
     return ("sensor_value_range", v.isNotNull() & ~ok)
 
 
-def typed_family(elements: DataFrame, fam: Family) -> DataFrame:
-    """Typed rows of one family for every element copy, with `errors`.
+_PROJECTIONS: dict[tuple, object] = {}
 
-    Keeps raw_id, position, received_at and family beside the typed fields.
-    Registry checks (orphans) are added by `with_registry_rules`. The work
-    is staged as three projections: lift the payload once, extract every
-    field's text, then type and validate, so no variant lookup repeats.
+
+def _cached(key: tuple, build):
+    """Build a list of Column expressions once per process and reuse it.
+
+    Column expressions are unresolved trees with no tie to a DataFrame, so
+    the same objects serve every plan; building them costs one call into
+    the JVM per node, which adds up to seconds for the refinement rules.
     """
-    routed = route(elements).filter(F.col("family").isin(*fam.families))
-    routed = with_payload(routed)
-    if fam.element_filter is not None:
-        routed = routed.filter(fam.element_filter())
+    if key not in _PROJECTIONS:
+        _PROJECTIONS[key] = build()
+    return _PROJECTIONS[key]
+
+
+def _family_projections(fam: Family):
     keep = ["raw_id", "position", "received_at", "family"]
-    texts = routed.select(*keep, *[f.text().alias("_t_" + f.name) for f in fam.fields])
+    text_cols = [f.text().alias("_t_" + f.name) for f in fam.fields]
     t = {f.name: F.col("_t_" + f.name) for f in fam.fields}
     values = {f.name: f.value(t[f.name]) for f in fam.fields}
     if fam is ENVIRONMENTAL:
         values = _converted_sensor(values)
-    typed = texts.select(*keep, *t.values(), *[values[f.name].alias(f.name) for f in fam.fields])
+    value_cols = [*t.values(), *[values[f.name].alias(f.name) for f in fam.fields]]
     v = {f.name: F.col(f.name) for f in fam.fields}
     rules: list[tuple[str, Column]] = []
     for f in fam.fields:
@@ -282,7 +286,25 @@ def typed_family(elements: DataFrame, fam: Family) -> DataFrame:
     if fam is ENVIRONMENTAL:
         rules.append(_plausible_rule(v))
     out = [v[f.name].cast("long").alias(f.name) if f.kind == "long" else v[f.name] for f in fam.fields]
-    return typed.select(*keep, *out, C.rule_array(rules).alias("errors"))
+    return keep, text_cols, value_cols, out + [C.rule_array(rules).alias("errors")]
+
+
+def typed_family(elements: DataFrame, fam: Family) -> DataFrame:
+    """Typed rows of one family for every element copy, with `errors`.
+
+    Keeps raw_id, position, received_at and family beside the typed fields.
+    Registry checks (orphans) are added by `with_registry_rules`. The work
+    is staged as three projections: lift the payload once, extract every
+    field's text, then type and validate, so no variant lookup repeats.
+    """
+    keep, text_cols, value_cols, out_cols = _cached(("family", fam.name), lambda: _family_projections(fam))
+    routed = route(elements).filter(F.col("family").isin(*fam.families))
+    routed = with_payload(routed)
+    if fam.element_filter is not None:
+        routed = routed.filter(fam.element_filter())
+    texts = routed.select(*keep, *text_cols)
+    typed = texts.select(*keep, *value_cols)
+    return typed.select(*keep, *out_cols)
 
 
 def with_registry_rules(df: DataFrame, key: str, registry_ids: DataFrame, reason: str) -> DataFrame:
@@ -333,39 +355,68 @@ def new_run_id() -> str:
     return str(uuid.uuid4())
 
 
-def all_rule_failures(elements: DataFrame) -> DataFrame:
-    """Rule failures of every family for every element copy in a single pass.
+def _value_key(f: Field) -> str:
+    repairs = "_".join(sorted(f.repairs)) if f.repairs else ""
+    return f"_v_{f.name}_{f.kind}{'_' + repairs if repairs else ''}"
 
-    Each distinct field's text is extracted once for all families, then the
-    family's rule array is picked by a CASE on the family, so the bodies are
-    parsed and scanned once however many families there are. Adds the
-    columns needed for registry checks: `_asset` (maintenance equipment_id)
-    and `_site` (facility event facility_id).
-    """
-    routed = with_payload(route(elements))
+
+def _all_rule_projections():
     names = sorted({f.name for fam in FAMILIES for f in fam.fields})
-    keep = ["raw_id", "position", "family", "event_id_text", NESTED, PAYLOAD, ELEMENT]
-    texts = routed.select(*keep, *[field_text(n).alias("_t_" + n) for n in names])
+    text_cols = [field_text(n).alias("_t_" + n) for n in names]
+    specs: dict[str, Field] = {}
+    for fam in FAMILIES:
+        for f in fam.fields:
+            specs.setdefault(_value_key(f), f)
+    sensor = {"sensor_value": F.col("_t_sensor_value"), "unit": F.col("_t_unit"),
+              "sensor_type": F.col("_t_sensor_type")}
+    conv = _converted_sensor({"sensor_value": ENVIRONMENTAL.fields[3].value(sensor["sensor_value"]),
+                              "unit": ENVIRONMENTAL.fields[4].value(sensor["unit"]),
+                              "sensor_type": ENVIRONMENTAL.fields[2].value(sensor["sensor_type"])})
+    filters = [F.when(fam.element_filter(), F.lit(True)).otherwise(F.lit(False)).alias("_keep_" + fam.name)
+               for fam in FAMILIES if fam.element_filter is not None]
+    value_cols = [*[F.col("_t_" + n) for n in names],
+                  *[f.value(F.col("_t_" + f.name)).alias(k) for k, f in specs.items()],
+                  conv["sensor_value"].alias("_v_conv_sensor_value"), *filters]
     errors = None
     for fam in FAMILIES:
         t = {f.name: F.col("_t_" + f.name) for f in fam.fields}
-        values = {f.name: f.value(t[f.name]) for f in fam.fields}
+        v = {f.name: F.col(_value_key(f)) for f in fam.fields}
         if fam is ENVIRONMENTAL:
-            values = _converted_sensor(values)
+            v["sensor_value"] = F.col("_v_conv_sensor_value")
         rules: list[tuple[str, Column]] = []
         for f in fam.fields:
-            rules += f.rules(t[f.name], values[f.name])
+            rules += f.rules(t[f.name], v[f.name])
         if fam is ENVIRONMENTAL:
-            rules.append(_plausible_rule(values))
+            rules.append(_plausible_rule(v))
         cond = F.col("family").isin(*fam.families)
         if fam.element_filter is not None:
-            cond = cond & fam.element_filter()
+            cond = cond & F.col("_keep_" + fam.name)
         errors = (F.when(cond, C.rule_array(rules)) if errors is None
                   else errors.when(cond, C.rule_array(rules)))
-    asset = F.when(F.col("family") == "maintenance", C.clean_text(F.col("_t_equipment_id")))
-    site = F.when(F.col("family") == "facility", C.clean_upper(F.col("_t_facility_id")))
-    return texts.select("raw_id", "position", "family", C.clean_text("_t_event_id").alias("event_id"),
-                        errors.alias("errors"), asset.alias("_asset"), site.alias("_site"))
+    asset = F.when(F.col("family") == "maintenance", F.col(_value_key(MAINTENANCE.fields[3])))
+    site = F.when(F.col("family") == "facility", F.col(_value_key(FACILITY.fields[1])))
+    out_cols = [C.clean_text("_t_event_id").alias("event_id"), errors.alias("errors"), asset.alias("_asset"),
+                site.alias("_site")]
+    return text_cols, value_cols, out_cols
+
+
+def all_rule_failures(elements: DataFrame) -> DataFrame:
+    """Rule failures of every family for every element copy in a single pass.
+
+    Each distinct field's text, and each distinct (field, cleaning) value, is
+    computed once in its own projection for all families; the family's rule
+    array is then picked by a CASE on the family over plain column
+    comparisons. The bodies are parsed and scanned once however many
+    families there are. Adds the columns needed for registry checks:
+    `_asset` (maintenance equipment_id) and `_site` (facility event
+    facility_id).
+    """
+    text_cols, value_cols, out_cols = _cached(("all_rules",), _all_rule_projections)
+    routed = with_payload(route(elements))
+    keep = ["raw_id", "position", "family"]
+    texts = routed.select(*keep, NESTED, PAYLOAD, ELEMENT, *text_cols)
+    values = texts.select(*keep, *value_cols)
+    return values.select("raw_id", "position", "family", *out_cols)
 
 
 def quarantine_log_rows(elements: DataFrame, asset_ids: DataFrame, site_ids: DataFrame, run_id: str,

@@ -99,7 +99,10 @@ def high_risk_equipment(spark: SparkSession, base: str) -> DataFrame:
     """Events at or above 0.35 failure probability, ranked highest first."""
     ev = events(spark, base).filter(F.col("failure_probability") >= 0.35).select(
         "event_id", "equipment_id", "equipment_type", "failure_probability", "health", "timestamp")
-    ranked = global_row_number(ev, [F.col("failure_probability").desc(), F.col("event_id").asc()], "rank")
+    # Buckets (exact probability, id prefix) are monotone in the ranking order,
+    # so each bucket is numbered on its own and offsets come from bucket counts.
+    ranked = global_row_number(ev, [F.col("failure_probability").desc(), F.col("event_id").asc()], "rank",
+                               buckets=[-F.col("failure_probability"), F.substring("event_id", 1, 2)])
     return ranked.select("rank", "event_id", "equipment_id", "equipment_type", "failure_probability",
                          "health", "timestamp")
 

@@ -520,7 +520,7 @@ e AS (
     CASE WHEN NOT bv AND abs(vibration_vps - floor(vibration_vps * 1000 + 0.5) / 1000) > 1e-9 THEN 'vibration_vps_precision' END,
     CASE WHEN NOT bp AND abs(failure_probability - floor(failure_probability * 10000 + 0.5) / 10000) > 1e-9
          THEN 'failure_probability_precision' END
-  ], x -> x IS NOT NULL) AS errors
+  ], lambda x: x IS NOT NULL) AS errors
   FROM b
 )
 SELECT event_id, errors, len(errors) = 0 AS valid FROM e
@@ -584,7 +584,7 @@ e AS (
     CASE WHEN coalesce(stype NOT IN ('water_ph', 'dissolved_oxygen', 'electrical_conductivity', 'air_temperature',
                                      'humidity', 'co2', 'light_intensity'), true) THEN 'sensor_type_enum' END,
     CASE WHEN v IS NOT NULL AND NOT coalesce(plausible, false) THEN 'sensor_value_range' END
-  ], x -> x IS NOT NULL) AS errors
+  ], lambda x: x IS NOT NULL) AS errors
   FROM svp
 )
 SELECT event_id, errors, len(errors) = 0 AS valid FROM e

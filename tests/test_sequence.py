@@ -70,7 +70,8 @@ def test_first_and_last_flags(df):
 
 
 def test_global_row_number_is_a_total_order(spark, df):
-    r = global_row_number(df, [F.col("v").desc_nulls_last(), F.col("id")], "rn").toPandas()
+    buckets = [F.col("v").isNull().cast("int"), F.coalesce(-F.col("v"), F.lit(0.0))]
+    r = global_row_number(df, [F.col("v").desc_nulls_last(), F.col("id")], "rn", buckets=buckets).toPandas()
     want = df.toPandas().sort_values(["v", "id"], ascending=[False, True], na_position="last")["id"].tolist()
     assert r.sort_values("rn")["id"].tolist() == want
     assert sorted(r["rn"]) == list(range(1, len(r) + 1))
