@@ -142,12 +142,16 @@ def archive_expired(df: DataFrame, day: str, cutoff: Column, archive_path: str,
     """
     spark = df.sparkSession
     expired = df.filter(F.col(day) < cutoff)
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    def row_hash() -> Column:
+        # Summed as a wide decimal: order-independent and free of overflow.
+        return F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+
+
     (expired.write.mode("overwrite").option("compression", "gzip").partitionBy(day).parquet(archive_path))
-    source = expired.groupBy(day).agg(F.count("*").alias("rows"), F.sum(row_hash).alias("hash"))
+    source = expired.groupBy(day).agg(F.count("*").alias("rows"), F.sum(row_hash()).alias("hash"))
     archived = spark.read.parquet(archive_path).select(*df.columns)
     check = archived.groupBy(day).agg(F.count("*").alias("archived_rows"),
-                                      F.sum(F.xxhash64(*[F.col(c) for c in df.columns])).alias("archived_hash"))
+                                      F.sum(row_hash()).alias("archived_hash"))
     report = source.join(check, day, "full_outer").withColumn(
         "verified", F.coalesce((F.col("rows") == F.col("archived_rows")) & (F.col("hash") == F.col("archived_hash")),
                                F.lit(False)))
