@@ -368,12 +368,30 @@ def processing_latency(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_event_recovery(spark: SparkSession, base: str) -> DataFrame:
-    """Each event's arrival delay classified on time, late or too late."""
+    """Each event's arrival delay classified on time, late or too late.
+
+    Events beyond the allowed lateness are replayed from bronze: their raw
+    copies are refined with the silver equipment rules and appended to the
+    silver replay table, so the stream's watermark never loses them.
+    """
     ev = first_arrivals(spark, base)
     d = C.seconds_between("ingested_at", "timestamp")
     lateness = F.when(d <= 900, "on_time").when(d <= 7500, "late").otherwise("too_late")
-    return ev.select("event_id", "timestamp", "ingested_at", d.alias("delay_seconds"),
-                     F.when(d.isNotNull(), lateness).alias("lateness"))
+    out = ev.select("event_id", "timestamp", "ingested_at", d.alias("delay_seconds"),
+                    F.when(d.isNotNull(), lateness).alias("lateness"))
+    replay_from_bronze(spark, base, out.filter(F.col("lateness") == "too_late").select("event_id"))
+    return out
+
+
+def replay_from_bronze(spark: SparkSession, base: str, event_ids: DataFrame) -> None:
+    """Refine the bronze copies of `event_ids` and append the valid ones to the
+    silver equipment replay table."""
+    from growlake.operators import refine as R
+    from growlake.plans.bronze import typed
+    from growlake.sources import sinks
+    t = typed(spark, base, R.EQUIPMENT).join(event_ids, "event_id", "left_semi")
+    replayed = R.silver(t, R.EQUIPMENT)
+    replayed.write.mode("append").parquet(sinks.table_for(spark, "silver_equipment_replay", base))
 
 
 def pump_failure_rate(spark: SparkSession, base: str) -> DataFrame:

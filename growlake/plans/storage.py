@@ -49,8 +49,42 @@ def compact_readings(spark: SparkSession, base: str) -> DataFrame:
                                            "p_day": C.utc_date("timestamp")})
 
 
+RETENTION_DAYS = {**{t: 7 for t in TYPED_TABLES}, "raw_events": 365}
+
+
 def retention_plan(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per table and day: keep, or archive then purge, under the retention policy."""
+    """Per table and day: keep, or archive then purge, under the retention policy.
+
+    The plan is then carried out by `enforce_retention`, which archives and
+    verifies every expired day before writing the kept version of each table.
+    """
+    plan = retention_days(spark, base, as_of)
+    enforce_retention(spark, base, as_of)
+    return plan
+
+
+def enforce_retention(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Archive expired days of every table as compressed Parquet, verify each
+    archived day by row count and row hash, and write each table's kept
+    version without the verified days. Returns the per-day verification report."""
+    use_utc(spark)
+    reports = []
+    for t, keep in RETENTION_DAYS.items():
+        df = read_table(spark, base, t)
+        day_col = "received_at" if t == "raw_events" else "timestamp"
+        staged = df.withColumn("_day", C.utc_date(day_col))
+        cutoff = F.date_sub(F.to_date(F.lit(as_of).cast("timestamp")), keep)
+        root = sinks.new_table_path(spark, f"retention_{t}")
+        rep = sinks.archive_expired(staged, "_day", cutoff, f"{root}/archive", f"{root}/kept")
+        reports.append(rep.select(F.lit(t).alias("table_name"), F.col("_day").alias("day"), "rows",
+                                  "archived_rows", "verified"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def retention_days(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     use_utc(spark)
     parts = []
     for t in TYPED_TABLES:

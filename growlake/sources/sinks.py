@@ -149,7 +149,7 @@ def archive_expired(df: DataFrame, day: str, cutoff: Column, archive_path: str,
 
     (expired.write.mode("overwrite").option("compression", "gzip").partitionBy(day).parquet(archive_path))
     source = expired.groupBy(day).agg(F.count("*").alias("rows"), F.sum(row_hash()).alias("hash"))
-    archived = spark.read.parquet(archive_path).select(*df.columns)
+    archived = spark.read.schema(df.schema).parquet(archive_path).select(*df.columns)
     check = archived.groupBy(day).agg(F.count("*").alias("archived_rows"),
                                       F.sum(row_hash()).alias("archived_hash"))
     report = source.join(check, day, "full_outer").withColumn(
