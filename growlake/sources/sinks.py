@@ -74,6 +74,28 @@ def compact_table(df: DataFrame, path: str, partitions: Mapping[str, Column],
     return df.sparkSession.read.parquet(path).select(*cols)
 
 
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed `v-*` version folder under `root`, if any."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p)
+                   if st.isDirectory() and st.getPath().getName().startswith("v-"))
+    committed = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_COMMITTED"))]
+    return f"{root}/{committed[-1]}" if committed else None
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Record that every table of a version folder was written."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(f"{folder}/_COMMITTED")
+    p.getFileSystem(conf).create(p, False).close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm
