@@ -278,10 +278,21 @@ def equipment_rule_errors(spark: SparkSession, base: str) -> DataFrame:
         "valid", F.size("errors") == 0)
 
 
-def equipment_profile_errors(spark: SparkSession, base: str) -> DataFrame:
-    """Power, temperature and vibration checked against the type's operating profile."""
+def equipment_profile_errors(spark: SparkSession, base: str, allow_inrush: bool = False) -> DataFrame:
+    """Power, temperature and vibration checked against the type's operating profile.
+
+    Strict by default. With `allow_inrush`, a start-up reading (back online
+    from a known non-online status) may draw up to five times the profile's
+    maximum power.
+    """
     ev = with_specs(events(spark, base), spark, base)
     known = F.col("_spec_type").isNotNull()
+    if allow_inrush:
+        ev = S.with_neighbors(ev.withColumn("status", C.normalize_status("operating_status")), ["equipment_id"],
+                              ORDER, ["status"], _bucket(), nxt=False)
+        startup = (F.col("status") == "ONLINE") & F.col("prev_status").isin("DEGRADED", "WARNING", "ERROR", "OFFLINE")
+        ev = ev.withColumn("max_power_kw", F.when(F.coalesce(startup, F.lit(False)), F.col("max_power_kw") * 5)
+                           .otherwise(F.col("max_power_kw")))
 
     def outside(c: str, lo: str, hi: str) -> Column:
         v = F.col(c)

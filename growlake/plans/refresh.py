@@ -67,7 +67,10 @@ def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id:
     def gold() -> tuple[int, int]:
         dim = sinks.save_table(M.equipment_dimension(spark, base), f"{root}/dim_equipment")
         fact = sinks.save_table(M.equipment_fact(spark, base), f"{root}/fact_equipment", ["date_key"])
-        return dim.count() + fact.count(), 0
+        written = dim.count() + fact.count()
+        for name, table in {**M.star_dimensions(spark, base), **M.star_facts(spark, base)}.items():
+            written += sinks.save_table(table, f"{root}/{name}").count()
+        return written, 0
 
     def kpi() -> tuple[int, int]:
         k = sinks.save_table(E.data_quality_score(spark, base), f"{root}/kpi_data_quality")

@@ -30,3 +30,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_increment(spark: SparkSession, path: str, column: str, since: str, until: str) -> DataFrame:
+    """Rows of a Parquet table ingested in [since, until) by `column`.
+
+    The range is a plain predicate on the arrival column, so it reaches the
+    Parquet scan as a pushed filter (and prunes partitions when the table is
+    partitioned by it). Re-reading an old range is a replay.
+    """
+    from pyspark.sql import functions as F
+    df = spark.read.parquet(path)
+    return df.filter((F.col(column) >= F.lit(since).cast("timestamp")) & (F.col(column) < F.lit(until).cast("timestamp")))

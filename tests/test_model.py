@@ -39,3 +39,26 @@ def test_history_is_rebuilt_only_where_rows_changed(spark):
         "equipment_id", "changed_at", F.upper(F.trim("zone_id")).alias("zone_id"), "model")
     assert h2 == sorted(map(tuple, M.history_of(reg).collect()), key=str)
     assert len([r for r in h2 if r[0] == "EQ-1"]) == 4
+
+
+def test_star_dimensions_have_unique_keys_and_facts_one_row_per_event(spark, sf001):
+    for name, df in {**M.star_dimensions(spark, sf001), **M.star_facts(spark, sf001)}.items():
+        key = "_key" if name.startswith("dim_") else "event_id"
+        assert df.count() == df.select(key).distinct().count(), name
+
+
+def test_inrush_allowance_only_relaxes_power(spark, sf001):
+    from growlake.plans import equipment as E
+    strict = E.equipment_profile_errors(spark, sf001).filter("valid").select("event_id")
+    loose = E.equipment_profile_errors(spark, sf001, allow_inrush=True).filter("valid").select("event_id")
+    assert strict.exceptAll(loose).count() == 0
+    assert loose.count() >= strict.count()
+
+
+def test_read_increment_covers_exactly_the_range(spark, sf001):
+    from growlake.sources.tables import read_increment, table_path
+    inc = read_increment(spark, table_path(sf001, "equipment_readings"), "ingested_at", "2026-04-20", "2026-04-21")
+    lo, hi = inc.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    assert lo >= dt.datetime(2026, 4, 20) and hi < dt.datetime(2026, 4, 21)
+    whole = spark.read.parquet(table_path(sf001, "equipment_readings"))
+    assert inc.count() == whole.filter(F.to_date("ingested_at") == F.lit("2026-04-20").cast("date")).count()
