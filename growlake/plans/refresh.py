@@ -27,7 +27,7 @@ from growlake.sources.tables import read_table
 
 RUN_LOG_SCHEMA = ("run_id string, pipeline string, step string, status string, started_at timestamp, "
                   "ended_at timestamp, duration_seconds double, rows_read long, rows_written long, "
-                  "rows_quarantined long, is_merge boolean")
+                  "rows_quarantined long, is_merge boolean, error string")
 
 
 def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id: str | None = None) -> DataFrame:
@@ -39,15 +39,15 @@ def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id:
 
     def step(name: str, read: Callable[[], int], work: Callable[[], tuple[int, int]], merge: bool) -> None:
         start = time.time()
-        status, n_read, written, quarantined = "SUCCEEDED", 0, 0, 0
+        status, n_read, written, quarantined, error = "SUCCEEDED", 0, 0, 0, None
         try:
             n_read = read()
             written, quarantined = work()
-        except Exception:  # a failed step is recorded, and the run goes on
-            status = "FAILED"
+        except Exception as exc:  # a failed step is recorded with its error, and the run goes on
+            status, error = "FAILED", f"{type(exc).__name__}: {str(exc)[:500]}"
         end = time.time()
         log.append((run_id, "bronze_to_gold", name, status, _ts(start), _ts(end), end - start,
-                    n_read, written, quarantined, merge))
+                    n_read, written, quarantined, merge, error))
 
     raw = read_table(spark, base, "raw_events")
     raw_count = raw.count()

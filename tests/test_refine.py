@@ -125,5 +125,5 @@ def test_refresh_steps_all_succeed(spark, sf001):
     from growlake.plans import refresh
     log = refresh.run_refresh(spark, sf001).collect()
     assert [r.step for r in log] == ["bronze_ingest", "silver_equipment", "gold_equipment", "kpi_data_quality"]
-    assert all(r.status == "SUCCEEDED" for r in log)
+    assert all(r.status == "SUCCEEDED" for r in log), [(r.step, r.error) for r in log]
     assert all(r.rows_written > 0 for r in log)
