@@ -1,6 +1,6 @@
-"""Fixed vocabularies and thresholds of the telemetry contract.
+"""Fixed vocabularies and thresholds of the telemetry event schema.
 
-Each value here is part of the event contract and is stated plainly so the
+Each value here is part of the event schema and is stated plainly so the
 jobs and their tests read the same numbers.
 """
 
@@ -138,7 +138,7 @@ MASTER_KEYS = (
     "timestamp", "schema_version",
 )
 
-# Keys whose values are numeric in the contract, checked for text numbers.
+# Keys whose values are numeric in the event schema, checked for text numbers.
 NUMERIC_KEYS = (
     "health", "current_load", "failure_probability", "runtime_hours", "vibration_vps",
     "operating_temperature_c", "power_consumption_kw", "sensor_value", "age_days",

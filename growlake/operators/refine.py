@@ -334,7 +334,7 @@ def first_copy(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 def silver(typed: DataFrame, fam: Family) -> DataFrame:
-    """Deduplicated valid rows of a family in contract column order."""
+    """Deduplicated valid rows of a family in silver column order."""
     one = first_copy(typed, "event_id", ["received_at", "raw_id", "position"])
     names = [f.name for f in fam.fields]
     return one.filter(F.size("errors") == 0).select(*names)

@@ -273,7 +273,7 @@ UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0
 
 
 def envelope_errors(spark: SparkSession, base: str) -> DataFrame:
-    """Nested-envelope elements checked against the envelope contract."""
+    """Nested-envelope elements checked against the envelope rules."""
     els = R.route(elements(spark, base)).filter(has_payload())
     req = ["event_id", "event_type", "schema_version", "facility_id", "event_timestamp",
            "correlation_id", "producer_id", "environment"]
@@ -290,7 +290,7 @@ def envelope_errors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def auxiliary_rule_errors(spark: SparkSession, base: str) -> DataFrame:
-    """Platform, alert and legacy pump events checked against their contracts."""
+    """Platform, alert and legacy pump events checked against their schemas."""
     els = with_payload(R.route(elements(spark, base)).filter(F.col("family") == "auxiliary"))
     et = F.trim("event_type")
 

@@ -155,7 +155,7 @@ def bound_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def round_precision(spark: SparkSession, base: str) -> DataFrame:
-    """Measures rounded half-up to their contract precision."""
+    """Measures rounded half-up to their documented precision."""
     ev = events(spark, base)
     order = ["health", "current_load", "runtime_hours", "operating_temperature_c",
              "power_consumption_kw", "vibration_vps", "failure_probability"]

@@ -1,4 +1,4 @@
-"""Reference SQL, written independently for DuckDB, for cross-checking jobs.
+"""Independent DuckDB SQL for cross-checking jobs.
 
 Each constant states the answer of the job of the same name over the
 tables registered as views under their own names.
