@@ -825,3 +825,34 @@ FROM farm_sites f CROSS JOIN days d
 LEFT JOIN al ON al.facility_id = f.facility_id AND al.day = d.day
 LEFT JOIN cg ON cg.facility_id = f.facility_id AND cg.day = d.day
 """
+
+EXPECTED_WEAR_SQL = f"""
+WITH {FIRST_EQUIPMENT_COPY}, {SERVICES},
+p AS (
+  SELECT *, lag("timestamp") OVER w AS pts, lag(current_load) OVER w AS pload, lag(segment) OVER w AS pseg,
+         row_number() OVER w AS rn
+  FROM seg WINDOW w AS (PARTITION BY equipment_id ORDER BY "timestamp", event_id)
+),
+d AS (
+  SELECT *, CASE WHEN rn > 1 AND pseg = segment
+                 THEN 0.002 * (epoch_us("timestamp") - epoch_us(pts)) / 3.6e9 * (0.5 + coalesce(pload, 0) / 100)
+                 ELSE 0 END AS dec
+  FROM p
+),
+c AS (
+  SELECT *, sum(dec) OVER (PARTITION BY equipment_id, segment ORDER BY "timestamp", event_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wear,
+         first_value(health) OVER (PARTITION BY equipment_id, segment ORDER BY "timestamp", event_id) AS seg_health,
+         min(segment) OVER (PARTITION BY equipment_id) AS first_seg
+  FROM d
+),
+e AS (
+  SELECT c.event_id, c.equipment_id, c.health,
+         CASE WHEN c.segment = c.first_seg THEN c.seg_health ELSE 100.0 END AS start, s.wear_multiplier AS wm, c.wear
+  FROM c LEFT JOIN equipment_specs s ON lower(trim(c.equipment_type)) = s.equipment_type
+)
+SELECT event_id, equipment_id,
+       CASE WHEN wm IS NULL OR start IS NULL THEN NULL ELSE greatest(0.0, start - wear * wm) END AS expected_health,
+       health - CASE WHEN wm IS NULL OR start IS NULL THEN NULL ELSE greatest(0.0, start - wear * wm) END AS health_gap
+FROM e
+"""
