@@ -110,8 +110,7 @@ class WordEncoder:
             self.last[ord(symbol)] = vocabulary.get(symbol + suffix, -1)
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = {token.content: np.array([i], "<u4").tobytes() for i, token in added.items()}
-        self.chunks = ChunkEncoder(self.split, self.encode_chunks, limit=1_000_000)
-        self.tokens = np.array([self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())], object)
+        self.chunks = ChunkEncoder(self.split, self.encode_chunks, limit=300_000)
 
     def split(self, text: str) -> list[str]:
         """Chunks between blanks and newlines, with special tokens on their own."""
@@ -162,9 +161,21 @@ class WordEncoder:
         starts = [0, *ends[:-1].tolist()]
         return zip(words, (packed[a:b] for a, b in zip(starts, ends.tolist())))
 
+
+class Decoder:
+    """Turns ids back into text, special tokens included."""
+
+    def __init__(self, path: str) -> None:
+        with open(path, encoding="utf-8") as file:
+            saved = json.load(file)
+        vocabulary = saved["model"]["vocab"] | {token["content"]: token["id"] for token in saved["added_tokens"]}
+        self.tokens = np.full(max(vocabulary.values()) + 1, "", object)
+        self.tokens[list(vocabulary.values())] = list(vocabulary)
+        self.tokenizer = Tokenizer.from_file(path) if saved["decoder"] else None
+
     def decode(self, ids: np.ndarray) -> str:
-        """Text of the ids, special tokens included."""
-        if self.tokenizer.decoder is None:
+        """Tokens joined by blanks, unless the vocabulary file names a decoder."""
+        if self.tokenizer is None:
             return " ".join(self.tokens[ids])
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
@@ -204,11 +215,11 @@ def decode_ids(encoded: DataFrame, path: str, key: str = "doc_id") -> DataFrame:
     """Return `key`, `ids` and `decoded`, the text of the ids; null ids give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(path)
+        decoder = Decoder(path)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                texts = [encoder.decode(np.asarray(row.values, "i4")) if row.is_valid else "" for row in part.column(1)]
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = [decoder.decode(np.asarray(row.values, "i4")) if row.is_valid else "" for row in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["key", "ids", "decoded"])
 
     columns = encoded.select(F.col(key).alias("key"), "ids")

@@ -18,7 +18,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 #: Characters of text handled together; bounds a worker's memory.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
 #: How byte-level vocabularies cut a text before merging.
