@@ -66,7 +66,8 @@ def status_bucket(c: str | Column, known: Iterable[str]) -> Column:
 
 def to_double(c: str | Column) -> Column:
     """Read numeric text as a double; anything else (NaN and infinities too) is null."""
-    d = col(c).try_cast("double")
+    text = col(c).cast("string")
+    d = F.when(text.rlike(r"[0-9.]\s*$"), text.try_cast("double"))  # Java also reads a type suffix, as in 700d
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
@@ -92,7 +93,7 @@ def parse_event_time(c: str | Column) -> Column:
     has_zone = t.rlike(r"([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)$")
     iso = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"),
                  F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z"))))
-    epoch = F.when(digits & (F.length(t) <= 12), F.timestamp_seconds(t.try_cast("long")))
+    epoch = F.timestamp_micros(F.try_multiply(t.try_cast("long"), F.lit(1_000_000)))
     return F.when(digits, epoch).otherwise(iso.try_cast("timestamp"))
 
 

@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growlake.functions import columns as C
@@ -95,6 +95,8 @@ class Field:
             present = C.clean_text(text).isNotNull()
             if self.required:
                 out.append((f"{n}_missing", ~present))
+            if not self.required and self.lo is None and self.hi is None and not self.whole:
+                return out  # no rule: unreadable text is null
             bad = value.isNull()
             if self.lo is not None:
                 bad = bad | ((value <= F.lit(self.lo)) if self.lo_open else (value < F.lit(self.lo)))
@@ -448,8 +450,10 @@ def quarantine_log_rows(elements: DataFrame, asset_ids: DataFrame, site_ids: Dat
 
 
 def first_arrival(df: DataFrame, key: str = "event_id", arrival: str = "ingested_at") -> DataFrame:
-    """One row per `key`: the copy that arrived first, so the choice never
-    depends on partitioning even when re-deliveries disagree."""
-    rest = [c for c in df.columns if c != key]
-    return (df.groupBy(key).agg(F.min_by(F.struct(*rest), F.col(arrival)).alias("_r"))
-            .select(key, "_r.*"))
+    """One row per `key`: the copy that arrived first.
+
+    Numbering the copies reads `key` and `arrival` only, so Spark still leaves
+    every column out of the scan and the shuffle that the caller doesn't use.
+    """
+    order = Window.partitionBy(key).orderBy(F.col(arrival).asc_nulls_last())
+    return df.withColumn("_copy", F.row_number().over(order)).filter("_copy = 1").drop("_copy")

@@ -23,13 +23,13 @@ from growlake.sources.raw import (
     ELEMENT, bronze_rows, field_text, has_payload, parse_bodies, raw_json, vtext, with_payload,
 )
 from growlake.sources import sinks
-from growlake.sources.tables import read_table, spread
+from growlake.sources.tables import read_table
 
 
 def elements(spark: SparkSession, base: str) -> DataFrame:
-    """Parsed elements of every posted body, the parse spread over all cores."""
+    """Parsed elements of every posted body."""
     use_utc(spark)
-    return parse_bodies(spread(read_table(spark, base, "raw_events")))
+    return parse_bodies(read_table(spark, base, "raw_events"))
 
 
 BRONZE_COLUMNS = ["raw_id", "position", "event_id", "event_type", "facility_id", "event_time", "event_date",

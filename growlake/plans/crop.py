@@ -98,7 +98,7 @@ def crop_health_score_parts(spark: SparkSession, base: str) -> DataFrame:
     s = stress_score()
     g = rows.groupBy(F.col("_site").alias("facility_id")).agg(
         F.avg("health_score").alias("a"),
-        (F.lit(100.0) * F.count_if(s <= 1) / F.count(s)).alias("b"))
+        F.try_divide(F.lit(100.0) * F.count_if(s <= 1), F.count(s)).alias("b"))
     return g.withColumn("value", F.try_divide(F.coalesce(F.col("a"), F.lit(0.0)) + F.coalesce(F.col("b"), F.lit(0.0)),
                                               F.col("a").isNotNull().cast("int") + F.col("b").isNotNull().cast("int")))
 

@@ -192,7 +192,7 @@ def failure_risk(load: Column, health: Column, runtime: Column) -> Column:
              .when(load <= w, F.lit(0.05) + m * (load - n) / (w - n))
              .otherwise(F.lit(0.05) + m + (c - m) * F.pow((load - w) / (F.lit(100.0) - w), 2)))
     p = f * (F.lit(0.65) * (F.lit(100.0) - health) / 100.0 + F.lit(0.30) * curve
-             + F.lit(0.05) * F.least(runtime / 50000.0, c))
+             + F.lit(0.05) * F.when(runtime.isNotNull(), F.least(runtime / 50000.0, c)))
     clamped = F.when(p.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), p)))
     return C.round_half_up(clamped, 4)
 
@@ -334,7 +334,7 @@ def defect_rates(spark: SparkSession, base: str) -> DataFrame:
     fmt = ((F.col("facility_id") != C.upper_trim("facility_id"))
            | (~F.coalesce(status.isin(*OPERATING_STATUSES), F.lit(False))
               & F.coalesce(repaired.isin(*OPERATING_STATUSES), F.lit(False))))
-    missing = C.is_missing("operating_status") | C.is_missing("zone_id") | C.is_missing("equipment_type")
+    missing = C.is_missing("operating_status") | C.is_missing("zone_id") | C.is_missing("equipment_id")
 
     def rng(c: str, lo: float | None, hi: float | None, lo_open: bool = False) -> Column:
         v = F.col(c)

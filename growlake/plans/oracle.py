@@ -554,7 +554,7 @@ SELECT f AS facility_id, count(*)::BIGINT AS rows,
        100.0 * count(*) FILTER (WHERE o) / count(*) AS out_of_range_pct,
        100.0 * count(*) FILTER (WHERE orph) / count(*) AS orphan_pct
 FROM flags GROUP BY 1
-""".format(ms=_missing("operating_status"), mz=_missing("zone_id"), mt=_missing("equipment_type"))
+""".format(ms=_missing("operating_status"), mz=_missing("zone_id"), mt=_missing("equipment_id"))
 
 CONVERTED_SENSORS = """
 sv AS (

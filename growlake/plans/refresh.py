@@ -44,7 +44,7 @@ def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id:
             n_read = read()
             written, quarantined = work()
         except Exception as exc:  # a failed step is recorded with its error, and the run goes on
-            status, error = "FAILED", f"{type(exc).__name__}: {str(exc)[:500]}"
+            status, error = "FAILED", f"{type(exc).__name__}: {exc}"
         end = time.time()
         log.append((run_id, "bronze_to_gold", name, status, _ts(start), _ts(end), end - start,
                     n_read, written, quarantined, merge, error))

@@ -19,20 +19,20 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the cluster names.
+    """Return the shared checkpoint folder that `spark.checkpoint.dir` names.
 
-    On a cluster `spark.checkpoint.dir` must point at shared storage. When
-    it is unset (local runs and tests) a fresh folder is made under the
-    system temp folder and recorded in the session.
+    Local sessions without the setting use a fresh folder under the system
+    temp folder; on a cluster, which needs shared storage, its absence is an
+    error.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not current:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        current = tempfile.mkdtemp(prefix="growlake-ckpt-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
-        return current
-    folder = tempfile.mkdtemp(prefix="growlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return current
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "growlake") -> SparkSession:

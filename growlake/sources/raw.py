@@ -9,7 +9,7 @@ single corrupt row so nothing is lost. Field access afterwards goes through
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growlake.functions.columns import parse_event_time
@@ -21,13 +21,14 @@ ELEMENT = "el"
 def read_raw_text(spark: SparkSession, path: str) -> DataFrame:
     """Scan newline-delimited posted bodies from text files, keeping corrupt lines.
 
-    Each line becomes one body; `raw_id` is derived from the file and line
-    position so a rerun over the same files yields the same ids.
+    Each line becomes one body; `raw_id` is derived from the file, the
+    text and its count among equal lines, so a rerun over the same files yields the same ids.
     """
     lines = spark.read.text(path).select(
         F.col("value").alias("body"), F.input_file_name().alias("source_path"))
-    return lines.select(
-        F.xxhash64("source_path", "body").alias("raw_id"),
+    copies = Window.partitionBy("source_path", "body").orderBy("body")
+    return lines.withColumn("copy", F.row_number().over(copies)).select(
+        F.xxhash64("source_path", "body", "copy").alias("raw_id"),
         F.current_timestamp().alias("received_at"),
         "source_path", "body",
     )

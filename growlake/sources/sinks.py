@@ -41,8 +41,8 @@ def publish(df: DataFrame, name: str, partitions: Mapping[str, Column] | None =
     cols = df.columns
     staged = df.select("*", *[c.alias(n) for n, c in (partitions or {}).items()])
     if partitions:
-        # One writer per partition folder keeps each folder to a few large files.
-        staged = staged.repartition(*[F.col(n) for n in partitions])
+        # Rows of a partition folder meet in few tasks; Spark splits the large ones.
+        staged = staged.hint("rebalance", *partitions)
     w = staged.write.mode("errorifexists")
     if partitions:
         w = w.partitionBy(*partitions)
@@ -68,7 +68,7 @@ def compact_table(df: DataFrame, path: str, partitions: Mapping[str, Column],
     """
     cols = df.columns
     staged = df.select("*", *[c.alias(n) for n, c in partitions.items()])
-    staged = staged.repartition(*[F.col(n) for n in partitions]).sortWithinPartitions(*partitions)
+    staged = staged.hint("rebalance", *partitions)
     (staged.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*partitions).parquet(path))
     return df.sparkSession.read.parquet(path).select(*cols)
@@ -104,20 +104,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder, through the Hadoop file system of the path."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
+
+
+def partition_text(name: str) -> Column:
+    """A text column as a partition value; Spark would store blank text as null."""
+    return F.when(F.length(name) > 0, F.col(name)).otherwise("_none")
+
+
 def append_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch to its own `batch=<id>` folder exactly once.
 
     A batch id always covers the same input offsets, so a batch whose folder
     already holds a committed write (`_SUCCESS`) is skipped when the stream
-    replays it after a restart; nothing written earlier is removed.
+    replays it after a restart. Rows go to a hidden folder that is renamed when
+    complete, so readers never see what a stopped write left behind.
     """
-    folder = f"{table_path}/batch={batch_id}"
-    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+    spark, folder = df.sparkSession, f"{table_path}/batch={batch_id}"
+    if path_exists(spark, f"{folder}/_SUCCESS"):
         return
-    w = df.write.mode("append")
+    hidden = f"{table_path}/_writing-{batch_id}-{uuid.uuid4().hex}"
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(folder)
+    w.parquet(hidden)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(hidden).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(path(hidden), path(folder)):
+        raise OSError(f"can't rename {hidden} to {folder}")
 
 
 def table_for(spark: SparkSession, name: str, source: str) -> str:
@@ -138,7 +155,7 @@ def write_bronze(rows: DataFrame, path: str, keys: Sequence[str] = ("raw_id", "p
     partition pruning reads only the partitions the new rows fall in.
     """
     spark = rows.sparkSession
-    staged = rows.withColumn("p_facility", F.coalesce(F.col("facility_id"), F.lit("_none"))) \
+    staged = rows.withColumn("p_facility", partition_text("facility_id")) \
         .withColumn("p_date", F.col("event_date"))
     if path_exists(spark, f"{path}/_SUCCESS"):
         have = spark.read.parquet(path).select("p_facility", "p_date", *keys)
@@ -147,7 +164,7 @@ def write_bronze(rows: DataFrame, path: str, keys: Sequence[str] = ("raw_id", "p
         for k in ("p_date", *keys):
             cond = cond & staged[k].eqNullSafe(have["_h_" + k])
         staged = staged.join(have, cond, "left_anti")
-    staged = staged.repartition("p_facility", "p_date")
+    staged = staged.hint("rebalance", "p_facility", "p_date")
     staged.write.mode("append").partitionBy("p_facility", "p_date").parquet(path)
     return spark.read.parquet(path).drop("p_facility", "p_date")
 

@@ -19,19 +19,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits.
-
-    Large inputs arrive as many files and already split widely, so this adds
-    a round-robin shuffle only for inputs too small or too few to occupy
-    every core, which keeps heavy per-row work (JSON parsing) parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_increment(spark: SparkSession, path: str, column: str, since: str, until: str) -> DataFrame:
     """Rows of a Parquet table ingested in [since, until) by `column`.
 
