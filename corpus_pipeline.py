@@ -40,7 +40,6 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(kept, "doc_id", "left_semi")
 
 
-@F.pandas_udf("string")
 def readable(data: pd.Series) -> pd.Series:
     """Text of cut UTF-8 bytes, without characters that lost a part."""
     return data.map(lambda one: bytes(one).decode("utf-8", "ignore"))
@@ -48,7 +47,7 @@ def readable(data: pd.Series) -> pd.Series:
 
 def keep_new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages of 100 bytes and more that an earlier place already has."""
-    texts = drop_repeats(docs).select("doc_id", readable("kept").alias("text"))
+    texts = drop_repeats(docs).select("doc_id", F.pandas_udf(readable, "string")("kept").alias("text"))
     return with_text(docs.drop("text").join(texts, "doc_id"), docs)
 
 
