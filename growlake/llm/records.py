@@ -69,7 +69,7 @@ def write_records(
     key: str = "doc_id",
     text: str = "text",
     id_bytes: int = 2,
-    shard_bytes: int = 32_000_000,
+    shard_bytes: int = 16_000_000,
 ) -> None:
     """Encode every text, end it with `end_id` and write the records in ascending key order.
 
