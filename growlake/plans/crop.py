@@ -117,6 +117,33 @@ def crop_mortality_rate(spark: SparkSession, base: str) -> DataFrame:
     return g.select("facility_id", *C.kpi_columns(F.col("v"), 5.0, F.col("v") < 5))
 
 
+def crop_batch_report(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome, duration, yield against target, water and nutrients used and mean stress of every batch."""
+    ev = with_profile(events(spark, base), spark, base)
+    order, stage = F.struct(*ORDER), C.upper_trim("lifecycle_stage")
+
+    def last(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name)
+
+    stress = F.when(F.col("event_type").isin(*CROP_TELEMETRY_TYPES), stress_score())
+    g = ev.groupBy("crop_batch_id").agg(
+        F.max_by(F.struct(C.upper_trim("facility_id").alias("facility_id"), F.trim("crop_type").alias("crop_type"), "health_score"),
+                 order).alias("_last"),
+        F.bool_or(F.coalesce(stage == "HARVESTED", F.lit(False))).alias("harvested"),
+        F.bool_or(F.coalesce(~F.col("is_active"), F.lit(False))).alias("went_inactive"),
+        (C.seconds_between(F.max("timestamp"), F.min("timestamp")) / 86400.0).alias("observed_days"),
+        last("biomass_grams"), last("target_biomass_g"),
+        F.coalesce(F.sum("water_consumption_liters"), F.lit(0.0)).alias("water_liters"),
+        F.coalesce(F.sum("nutrient_consumption_grams"), F.lit(0.0)).alias("nutrient_grams"),
+        F.avg(stress).alias("mean_stress"))
+    outcome = F.when(F.col("harvested"), "harvested").when(
+        F.col("went_inactive") | (F.col("_last.health_score") < 20), "failed").otherwise("growing")
+    biomass, target = F.col("biomass_grams"), F.col("target_biomass_g")
+    return g.select("crop_batch_id", "_last.facility_id", "_last.crop_type", outcome.alias("outcome"), "observed_days", "biomass_grams",
+                    F.when(target > 0, 100.0 * biomass / target).alias("attainment_pct"), "water_liters", "nutrient_grams",
+                    F.when(biomass > 0, F.col("water_liters") / (biomass / 1000.0)).alias("water_l_per_kg"), "mean_stress")
+
+
 def cycle_completion_rate(spark: SparkSession, base: str) -> DataFrame:
     """Share of batches per site that reached harvest."""
     b = batches(spark, base)

@@ -509,23 +509,36 @@ def detect_startups(spark: SparkSession, base: str) -> DataFrame:
                     "timestamp")
 
 
-def energy_consumption(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly energy per site, each reading's power held until the next, split at month edges."""
+def energy_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Energy of every reading's hold time as facility_id, zone_id, month and kwh, split at month edges.
+
+    Each reading gives a row for its own month, and one for the next month
+    where its hold time reaches into it.
+    """
     ev = with_hold(asset_events(spark, base))
     start = F.col("timestamp")
     end = start + F.make_interval(secs=F.col("hold_seconds"))
-    m0 = F.date_trunc("month", start)
-    m1 = F.add_months(F.to_date(m0), 1).cast("timestamp")
+    month = F.to_date(F.date_trunc("month", start))
+    following = F.add_months(month, 1)
+    edge = following.cast("timestamp")
     power = F.coalesce(F.col("power_consumption_kw"), F.lit(0.0))
-    first_s = F.when(end > m1, C.seconds_between(m1, start)).otherwise(F.col("hold_seconds"))
-    second_s = F.when(end > m1, C.seconds_between(end, m1)).otherwise(F.lit(0.0))
-    parts = F.array(F.struct(F.to_date(m0).alias("month"), (power * first_s / 3600.0).alias("kwh")),
-                    F.struct(F.to_date(m1).alias("month"), (power * second_s / 3600.0).alias("kwh")))
-    x = ev.select(C.upper_trim("facility_id").alias("facility_id"), F.inline(parts))
-    x = x.filter(F.col("kwh") != 0).unionByName(
-        ev.select(C.upper_trim("facility_id").alias("facility_id"), F.to_date(m0).alias("month"),
-                  F.lit(0.0).alias("kwh")))
-    return x.groupBy("facility_id", "month").agg(F.sum("kwh").alias("energy_kwh"))
+
+    def part(month: Column, seconds: Column) -> Column:
+        return F.struct(month.alias("month"), (power * seconds / 3600.0).alias("kwh"))
+
+    parts = F.when(end > edge, F.array(part(month, C.seconds_between(edge, start)), part(following, C.seconds_between(end, edge)))
+                   ).otherwise(F.array(part(month, F.col("hold_seconds"))))
+    return ev.select(C.upper_trim("facility_id").alias("facility_id"), C.clean_upper("zone_id").alias("zone_id"), F.inline(parts))
+
+
+def energy_consumption(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly energy per site, each reading's power held until the next, split at month edges."""
+    return energy_parts(spark, base).groupBy("facility_id", "month").agg(F.sum("kwh").alias("energy_kwh"))
+
+
+def energy_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly energy per site and zone; readings without a zone count as one more zone of their site."""
+    return energy_parts(spark, base).groupBy("facility_id", "zone_id", "month").agg(F.sum("kwh").alias("energy_kwh"))
 
 
 def equipment_availability(spark: SparkSession, base: str) -> DataFrame:

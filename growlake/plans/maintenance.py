@@ -68,6 +68,28 @@ def work_order_board(spark: SparkSession, base: str) -> DataFrame:
     return g
 
 
+def technician_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Open work and repair speed per technician, who is named by a digest only.
+
+    An episode belongs to the technician of its latest snapshot; those without
+    one share a row.
+    """
+    fields = ["assigned_technician", "status", "remaining_duration_minutes", "health_restored"]
+    each = snapshots(spark, base).groupBy(*EPISODE).agg(
+        F.max_by(F.struct(*fields), F.struct("timestamp", "event_id")).alias("_r"),
+        F.min(F.when(F.col("status") == "COMPLETED", F.col("timestamp"))).alias("completed_at"),
+        F.min(F.when(F.col("status") == "IN_PROGRESS", F.col("timestamp"))).alias("started_at")).select(
+            "_r.*", "completed_at", F.coalesce("started_at", "completed_at").alias("started_at"))
+    name = F.trim("assigned_technician")
+    is_open, done = ~F.col("status").isin("COMPLETED", "CANCELLED"), F.col("status") == "COMPLETED"
+    return each.groupBy(C.sha256_hex(F.when(name != "", name)).alias("technician")).agg(
+        F.count_if(is_open).alias("open_orders"),
+        F.coalesce(F.sum(F.when(is_open, F.col("remaining_duration_minutes"))), F.lit(0)).cast("long").alias("remaining_minutes"),
+        F.count_if(done).alias("completed_orders"),
+        F.avg(F.when(done, C.seconds_between("completed_at", "started_at") / 60.0)).alias("mean_repair_minutes"),
+        F.avg(F.when(done, F.col("health_restored"))).alias("mean_health_restored"))
+
+
 def mask_pii(spark: SparkSession, base: str) -> DataFrame:
     """Work-order rows with operator and technician contacts replaced by SHA-256 digests."""
     use_utc(spark)
