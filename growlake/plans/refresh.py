@@ -3,8 +3,7 @@
 A refresh lands bronze, refines silver equipment (with quarantine), builds
 the gold equipment fact and asset dimension, and computes a KPI, writing
 every table to a fresh folder. Each step is recorded in a run log: rows
-read, written and quarantined, duration and outcome. The run KPIs are
-aggregates over that log.
+read, written and quarantined, duration and outcome.
 """
 
 from __future__ import annotations
@@ -100,32 +99,6 @@ def run_metrics(spark: SparkSession, base: str) -> DataFrame:
     return run_refresh(spark, base)
 
 
-def _rate(log: DataFrame, cond, target: float) -> DataFrame:
-    v = F.lit(100.0) * F.count_if(cond) / F.count("*")
-    g = log.agg(v.alias("v"))
-    return g.select(F.lit("ALL").alias("facility_id"), *C.kpi_columns(F.col("v"), target, F.col("v") >= target))
-
-
-def run_success_rate(spark: SparkSession, base: str) -> DataFrame:
-    """Share of job steps that succeeded, against the 99.9 percent target."""
-    return _rate(run_refresh(spark, base), F.col("status") == "SUCCEEDED", 99.9)
-
-
-def load_success_rate(spark: SparkSession, base: str) -> DataFrame:
-    """Share of table merges that succeeded, against the 99.9 percent target."""
-    log = run_refresh(spark, base).filter("is_merge")
-    return _rate(log, F.col("status") == "SUCCEEDED", 99.9)
-
-
-def platform_availability(spark: SparkSession, base: str) -> DataFrame:
-    """Available over total service time, where a service is available while its
-    steps succeed, against the 99.9 percent target."""
-    log = run_refresh(spark, base)
-    up = F.sum(F.when(F.col("status") == "SUCCEEDED", F.col("duration_seconds")).otherwise(0.0))
-    g = log.agg(F.when(F.sum("duration_seconds") > 0, F.lit(100.0) * up / F.sum("duration_seconds")).alias("v"))
-    return g.select(F.lit("ALL").alias("facility_id"), *C.kpi_columns(F.col("v"), 99.9, F.col("v") >= 99.9))
-
-
 RECONCILED = {
     "equipment_readings": ["health", "runtime_hours", "current_load", "failure_probability", "operating_status",
                            "power_consumption_kw", "operating_temperature_c", "vibration_vps"],

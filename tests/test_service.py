@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from growlake.plans.service import service_level_report
+from growlake.plans.service import load_success_rate, platform_availability, run_success_rate, service_level_report
 
 
 def test_service_levels(spark, table_dir):
@@ -22,6 +22,9 @@ def test_service_levels(spark, table_dir):
         ("A", date(2026, 4, 1)): (2, 50.0, 50.0, 1, 50.0, False), ("A", date(2026, 5, 1)): (0, None, None, 0, 50.0, False),
         ("B", date(2026, 5, 1)): (0, None, None, 0, 100.0, True),
     }
+    assert [tuple(row) for row in run_success_rate(spark, table_dir).collect()] == [("A", 50.0, 99.9, False)]
+    assert [tuple(row) for row in load_success_rate(spark, table_dir).collect()] == [("A", 50.0, 99.9, False)]
+    assert {tuple(row) for row in platform_availability(spark, table_dir).collect()} == {("A", 50.0, 99.9, False), ("B", 100.0, 99.9, True)}
 
 
 def test_service_levels_of_the_samples(spark, sf001, odd):
