@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,27 +100,39 @@ def run_metrics(spark: SparkSession, base: str) -> DataFrame:
     return run_refresh(spark, base)
 
 
+#: Fields compared per table, and the family of raw events that holds their state.
 RECONCILED = {
-    "equipment_readings": ["health", "runtime_hours", "current_load", "failure_probability", "operating_status",
-                           "power_consumption_kw", "operating_temperature_c", "vibration_vps"],
-    "crop_readings": ["health_score", "age_days", "lifecycle_stage", "biomass_grams", "water_consumption_liters"],
-    "irrigation_readings": ["irrigation_active", "flow_rate_liters_per_minute", "water_delivered_liters"],
+    "equipment_readings": (R.EQUIPMENT, ["health", "runtime_hours", "current_load", "failure_probability", "operating_status",
+                                         "power_consumption_kw", "operating_temperature_c", "vibration_vps"]),
+    "crop_readings": (R.CROP, ["health_score", "age_days", "lifecycle_stage"]),
+    "irrigation_readings": (R.IRRIGATION, ["irrigation_active", "flow_rate_liters_per_minute", "water_delivered_liters"]),
 }
 
 
+def differing_fields(events: DataFrame, state: DataFrame, fields: list[str]) -> DataFrame:
+    """Each event that `state` knows, with the sorted names of the fields that differ from it.
+
+    Status and stage are compared in their normalised spelling. Null equals
+    null only.
+    """
+    spelling = {"operating_status": C.normalize_status("operating_status"), "lifecycle_stage": C.upper_trim("lifecycle_stage")}
+    compared = F.struct(*[spelling.get(name, F.col(name)).alias(name) for name in fields])
+    pairs = events.select("event_id", compared.alias("event")).join(state.select("event_id", compared.alias("state")), "event_id")
+    differ = C.rule_array([(name, ~F.col(f"event.{name}").eqNullSafe(F.col(f"state.{name}"))) for name in sorted(fields)])
+    return pairs.select("event_id", differ.alias("mismatched_fields"))
+
+
 def reconcile_state(spark: SparkSession, base: str) -> DataFrame:
-    """Every delivered copy of an event checked field by field against the state
-    snapshot the first delivery recorded; lists the fields that disagree."""
+    """Stored events checked against the state that their posted body reports.
+
+    The state is the valid event refined from the raw bodies. Events whose
+    body was not landed or is invalid have no state and give no row.
+    """
     use_utc(spark)
-    out = None
-    for table, fields in RECONCILED.items():
-        r = read_table(spark, base, table)
-        snap = r.groupBy("event_id").agg(F.min_by(F.struct(*fields), F.col("ingested_at")).alias("_s"))
-        j = r.join(snap, "event_id")
-        diffs = C.rule_array([(f, ~F.col(f).eqNullSafe(F.col("_s")[f])) for f in fields])
-        per = j.select("event_id", diffs.alias("d")).groupBy("event_id").agg(
-            F.count("*").alias("copies"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("d")))).alias("mismatched_fields"))
-        part = per.select(F.lit(table).alias("table_name"), "event_id", "copies", "mismatched_fields",
-                          (F.size("mismatched_fields") == 0).alias("reconciled"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = []
+    for table, (family, fields) in RECONCILED.items():
+        state = R.silver(B.typed(spark, base, family), family)
+        found = differing_fields(R.first_arrival(read_table(spark, base, table)), state, fields)
+        parts.append(found.select(F.lit(table).alias("table_name"), "event_id", "mismatched_fields",
+                                  (F.size("mismatched_fields") == 0).alias("reconciled")))
+    return reduce(DataFrame.unionByName, parts)
