@@ -110,6 +110,18 @@ def test_repeated_lines_go(spark):
     }
 
 
+def test_lines_with_a_changed_word_or_letter_go(spark):
+    texts = []
+    for i in range(60):
+        line = words(500 + i, 10 + i % 21).split()
+        place = i % len(line)
+        texts += [" ".join(line), " ".join(line[:place] + [line[place][:-1] + "z"] + line[place + 1 :])]
+    texts += ["international", "internationel", "今日は天気がいいから散歩しましょう", "今日は天気がいいから散歩しました"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.doc_id: row.text for row in lines.drop_repeated_lines(rows).collect()}
+    assert found == {i: "" if i % 2 else text for i, text in enumerate(texts)}
+
+
 def test_repeated_strings_equal_brute_force(spark, monkeypatch):
     passage, chance = words(11, 40), random.Random(12)
     texts = [words(100 + i, 15)[: chance.randint(0, 90)] + passage[chance.randint(0, 9) :] + str(i) * 3 for i in range(60)]
