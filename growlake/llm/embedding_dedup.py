@@ -3,8 +3,9 @@
 Each pass orders all vectors by many random sign hashes, read as one number,
 so that vectors of a small angle tend to stand close together. Every vector
 is compared with the next ones in a window of fixed size. Pairs that pass
-the exact test are united across passes, and links are then counted within
-the groups found.
+the exact test are united across passes. Passes go on until they unite almost
+nothing new, however many vectors there are, and links are then counted
+within the groups found.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from growlake.llm.vectors import packed_vectors, unpacked
 HASH_BITS = 62
 #: Rows of a group compared with all others of the group by one task.
 BLOCK_ROWS = 4096
+#: Passes end when a round of them adds no more than this share to what is united.
+LEAST_GAIN = 0.001
 
 
 def unit(values: np.ndarray) -> np.ndarray | None:
@@ -36,8 +39,8 @@ def unit(values: np.ndarray) -> np.ndarray | None:
     return values / np.linalg.norm(values)
 
 
-def window_links(vectors: DataFrame, least_cosine: float, passes: int, window: int, range_rows: int) -> DataFrame:
-    """Links `a`, `b` that connect what the sorted passes find.
+def window_links(vectors: DataFrame, least_cosine: float, turns: range, window: int, range_rows: int) -> DataFrame:
+    """Links `a`, `b` that connect what the sorted passes numbered `turns` find.
 
     A pass splits the sorted order into ranges of about `range_rows` vectors,
     one task each. Windows end at a range's end; the ends differ in every pass.
@@ -50,7 +53,7 @@ def window_links(vectors: DataFrame, least_cosine: float, passes: int, window: i
     def sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = unpacked(batch.column("packed"), "f8")
-            for turn in range(passes):
+            for turn in turns:
                 yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(turn, pa.int32()), len(units)), pa.array(keys(units, turn))], ["turn", "place"])
 
     ranges = -(-vectors.count() // range_rows)
@@ -61,9 +64,9 @@ def window_links(vectors: DataFrame, least_cosine: float, passes: int, window: i
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = unpacked(batch.column("packed"), "f8")
-            for turn in range(passes):
+            for turn in turns:
                 place = keys(units, turn)
-                part = np.searchsorted(bounds[turn], place) * passes + turn
+                part = np.searchsorted(bounds[turn], place) * len(turns) + turn - turns.start
                 yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(place), batch.column("node"), batch.column("packed")], ["part", "place", "node", "packed"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -81,6 +84,19 @@ def window_links(vectors: DataFrame, least_cosine: float, passes: int, window: i
     return dealt.groupBy("part").applyInPandas(compare, "a long, b long")
 
 
+def linked_groups(vectors: DataFrame, least_cosine: float, passes: int, window: int, range_rows: int) -> DataFrame:
+    """Return `node` and `component` of all linked vectors, from as many rounds of `passes` as it takes."""
+    rows, united, start, links = vectors.count(), 0, 0, None
+    while True:
+        found = window_links(vectors, least_cosine, range(start, start + passes), window, range_rows)
+        links = staged(found if links is None else links.unionByName(found).distinct(), "window-links")
+        groups = staged(connected_components(links), "linked-vectors")
+        before, start = united, start + passes
+        united = groups.where("node <> component").count()  # every union of two groups adds one
+        if rows <= min(window + 1, range_rows) or start > passes and united - before <= LEAST_GAIN * united:
+            return groups
+
+
 def count_links(grouped: DataFrame, least_cosine: float) -> DataFrame:
     """Return `node` and `links`, the copies of other vectors of its component that it is linked with.
 
@@ -119,14 +135,15 @@ def near_duplicate_vectors(
 
     Rows link where their cosine, in double precision, is at least
     `least_cosine`. `component_id` is the smallest key that links reach, and
-    `kept` marks the row that has it. Equal vectors are compared once. Rows
+    `kept` marks the row that has it. Rounds of `passes` passes are made until
+    one finds almost no new links. Equal vectors are compared once. Rows
     whose vector is null, zero or holds null or non-finite components have no
     links. Keys must be distinct whole numbers; other columns are left out.
     """
     packed = staged(packed_vectors(vectors, key, vector, unit), "units")
     distinct = packed.where("packed is not null").groupBy("packed").agg(F.min("key").alias("node"), F.count("*").alias("copies"))
     distinct = staged(distinct, "vectors")
-    groups = connected_components(window_links(distinct, least_cosine, passes, window, range_rows))
+    groups = linked_groups(distinct, least_cosine, passes, window, range_rows)
     grouped = staged(distinct.join(groups, "node"), "groups")
     counted = grouped.select("node", "component").join(count_links(grouped, least_cosine), "node")
     named = distinct.join(counted, "node", "left").select(

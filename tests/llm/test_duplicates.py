@@ -84,6 +84,17 @@ def test_embedding_groups_equal_brute_force(spark):
     assert {row.vec_id: row.component_id for row in found} == groups and all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_embedding_passes_go_on_until_links_run_out(spark):
+    chance = np.random.default_rng(8)
+    base = chance.standard_normal((1000, 32))
+    vectors = np.concatenate([base, base + 0.3 * chance.standard_normal((1000, 32))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (units @ units.T >= 0.9).sum() - len(units)
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_duplicate_vectors(table, window=8, range_rows=1000).agg(F.sum("n_links")).first()[0]
+    assert 0.99 * wanted <= found <= wanted
+
+
 def test_top_products_equal_brute_force(spark):
     chance = np.random.default_rng(6)
     vectors = np.round(chance.standard_normal((150, 4)), 1)  # coarse, so that scores tie
