@@ -10,7 +10,7 @@ from growlake.llm.encoding import tokenizer_file
 from growlake.llm.lines import drop_repeated_lines
 from growlake.llm.packing import pack_documents
 from growlake.llm.quality import graded, site_ratings, train_grades
-from growlake.llm.repeats import drop_repeats
+from growlake.llm.repeats import drop_repeats, numbered
 from growlake.llm.simhash import near_duplicates
 from growlake.llm.staging import staged
 
@@ -31,13 +31,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that another place already has, in the same or a similar form."""
-    return with_text(drop_repeated_lines(docs), docs)
+    return with_text(drop_repeated_lines(numbered(docs), "_row"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the first document of every group of near-duplicates, and so one of several equal rows."""
+    rows = numbered(docs)
+    kept = near_duplicates(rows, "_row").where("_row = component_id").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def readable(data: pd.Series) -> pd.Series:
@@ -47,8 +48,9 @@ def readable(data: pd.Series) -> pd.Series:
 
 def keep_new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages of 100 bytes and more that an earlier place already has."""
-    texts = drop_repeats(docs).select("doc_id", F.pandas_udf(readable, "string")("kept").alias("text"))
-    return with_text(docs.drop("text").join(texts, "doc_id"), docs)
+    rows = numbered(docs)
+    texts = drop_repeats(rows, "_row").select("_row", F.pandas_udf(readable, "string")("kept").alias("text"))
+    return with_text(rows.drop("text").join(texts, "_row"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

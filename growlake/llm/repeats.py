@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growlake.llm.staging import staged
+from growlake.operators.ordering import ranked_by_buckets
 
 #: Bytes of the hashed grams; strings must be longer than this and 64 more.
 GRAM = 24
@@ -170,17 +171,32 @@ def mark_repeats(texts: DataFrame, length: int) -> DataFrame:
     return again.unionByName(sorted_ones).unionByName(common)
 
 
+def numbered(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """`documents` with a distinct whole number `_row` for each row, in the order of `key`, nulls first, then of `text`.
+
+    Keys serve as they are where none is null or repeated.
+    """
+    whole = F.col(key).cast("long")
+    odd = documents.groupBy(whole.alias("key")).agg(F.count("*").alias("n")).where("key is null or n > 1")
+    if odd.isEmpty():
+        return documents.withColumn("_row", whole)
+    bucket = F.coalesce(F.shiftright(whole, 12), F.lit(-(1 << 62)))
+    return staged(ranked_by_buckets(documents, [bucket], [whole, F.col(text)], "_row"), "numbered-rows")
+
+
 def drop_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """Remove every byte that lies in a `length`-byte string which also starts earlier.
 
-    Earlier means in a row of smaller key, or before in the same text;
+    Earlier means in a row of smaller key, or before in the same text. Rows
+    with one key stand in the order of their texts, those without a key first;
     strings overlap freely, never cross texts, and are judged on the input.
     Returns `key`, `n_bytes`, `n_removed`, `n_spans` (maximal removed runs)
     and `kept`, the remaining bytes. Null counts as an empty text. Keys must
-    be distinct whole numbers; other columns are left out. `length` must be
+    be whole numbers; other columns are left out. `length` must be
     at least 32.
     """
-    texts = documents.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text).cast("string").cast("binary"), F.lit(b"")).alias("data"))
+    data = F.coalesce(F.col(text).cast("string").cast("binary"), F.lit(b"")).alias("data")
+    texts = numbered(documents, key, text).select(F.col("_row").alias("key"), data, F.col(key).cast("long").alias("name"))
     marks = staged(mark_repeats(texts, length).groupBy("key").agg(F.collect_list("start").alias("first"), F.collect_list("starts").alias("count")), "repeats")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +215,7 @@ def drop_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text",
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(marks, "key", "left").select("key", "data", "first", "count")
+    joined = texts.join(marks, "key", "left").select("name", "data", "first", "count")
     return joined.mapInArrow(remove, "key long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from growlake.llm import embedding_dedup, lines, nearest, repeats, simhash
 from growlake.llm.components import connected_components
 from growlake.llm.forest import Forest
@@ -151,3 +152,16 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch):
         monkeypatch.setattr(repeats, "MOST_STRETCHES", most)
         found = repeats.drop_repeats(rows).collect()
         assert {row[0]: (*row[1:4], bytes(row[4])) for row in found} == wanted
+
+
+def test_rows_with_one_key_or_none_keep_their_text_once(spark):
+    first, second, third = words(21, 60), words(22, 60), words(23, 60)
+    rows = [(1, first), (1, first), (2, second), (None, third), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    wanted = sorted([first, second, third])
+    found = repeats.drop_repeats(docs).collect()
+    assert len(found) == 5 and sorted(bytes(row.kept).decode() for row in found if row.kept) == wanted
+    for stage in (corpus_pipeline.keep_new_lines, corpus_pipeline.keep_one_of_each, corpus_pipeline.keep_new_passages):
+        found = stage(spark, docs, "").collect()
+        assert sorted(row.text for row in found if row.text) == wanted
+        assert {row.doc_id for row in found if row.text} == {None, 1, 2}
