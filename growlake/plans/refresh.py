@@ -110,23 +110,24 @@ RECONCILED = {
 
 
 def differing_fields(events: DataFrame, state: DataFrame, fields: list[str]) -> DataFrame:
-    """Each event that `state` knows, with the sorted names of the fields that differ from it.
+    """Each event with the sorted names of the fields that differ from its state; null if `state` lacks it.
 
     Status and stage are compared in their normalised spelling. Null equals
     null only.
     """
     spelling = {"operating_status": C.normalize_status("operating_status"), "lifecycle_stage": C.upper_trim("lifecycle_stage")}
     compared = F.struct(*[spelling.get(name, F.col(name)).alias(name) for name in fields])
-    pairs = events.select("event_id", compared.alias("event")).join(state.select("event_id", compared.alias("state")), "event_id")
+    pairs = events.select("event_id", compared.alias("event")).join(state.select("event_id", compared.alias("state")), "event_id", "left")
     differ = C.rule_array([(name, ~F.col(f"event.{name}").eqNullSafe(F.col(f"state.{name}"))) for name in sorted(fields)])
-    return pairs.select("event_id", differ.alias("mismatched_fields"))
+    return pairs.select("event_id", F.when(F.col("state").isNotNull(), differ).alias("mismatched_fields"))
 
 
 def reconcile_state(spark: SparkSession, base: str) -> DataFrame:
     """Stored events checked against the state that their posted body reports.
 
     The state is the valid event refined from the raw bodies. Events whose
-    body was not landed or is invalid have no state and give no row.
+    body was not landed or is invalid have no state: for them `reconciled` and
+    `mismatched_fields` are null.
     """
     use_utc(spark)
     parts = []
@@ -134,5 +135,5 @@ def reconcile_state(spark: SparkSession, base: str) -> DataFrame:
         state = R.silver(B.typed(spark, base, family), family)
         found = differing_fields(R.first_arrival(read_table(spark, base, table)), state, fields)
         parts.append(found.select(F.lit(table).alias("table_name"), "event_id", "mismatched_fields",
-                                  (F.size("mismatched_fields") == 0).alias("reconciled")))
+                                  F.when(F.col("mismatched_fields").isNotNull(), F.size("mismatched_fields") == 0).alias("reconciled")))
     return reduce(DataFrame.unionByName, parts)

@@ -10,10 +10,14 @@ from growlake.plans.refresh import reconcile_state
 def test_only_a_changed_value_is_reported(spark, sf001, table_dir):
     found = reconcile_state(spark, sf001)
     counts = {row.table_name: (row["count"], row.good) for row in found.groupBy("table_name").agg(
-        F.count("*").alias("count"), F.count_if("reconciled").alias("good")).collect()}
+        F.count("reconciled").alias("count"), F.count_if("reconciled").alias("good")).collect()}
     assert len(counts) == 3 and all(rows == good > 0 for rows, good in counts.values())
 
-    changed = found.where("table_name = 'equipment_readings'").agg(F.min("event_id")).first()[0]
+    for table in counts:
+        events = spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).select("event_id").distinct().count()
+        assert found.where(F.col("table_name") == table).count() == events > counts[table][0]
+
+    changed = found.where("table_name = 'equipment_readings' and reconciled").agg(F.min("event_id")).first()[0]
     for table in ("raw_events", "crop_readings", "irrigation_readings"):
         os.symlink(os.path.join(sf001, f"{table}.parquet"), os.path.join(table_dir, f"{table}.parquet"))
     # Two values of one event are altered on purpose.
