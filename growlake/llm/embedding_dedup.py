@@ -97,28 +97,35 @@ def linked_groups(vectors: DataFrame, least_cosine: float, passes: int, window:
             return groups
 
 
+def block_pairs(grouped: DataFrame) -> DataFrame:
+    """The rows of every component, dealt so that each two of its blocks meet as `low` and `high`; `own` is a row's block."""
+    sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    sized = grouped.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    sent = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return sent.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "other")
+
+
 def count_links(grouped: DataFrame, least_cosine: float) -> DataFrame:
     """Return `node` and `links`, the copies of other vectors of its component that it is linked with.
 
     A component is cut into blocks of about BLOCK_ROWS vectors. One task
-    compares a block with the whole component, a slice at a time, and returns
-    a count per vector, so large components neither meet in one task nor
-    yield their pairs.
+    compares two blocks, or one with itself, and returns a count per vector,
+    so large components neither meet in one task nor yield their pairs.
     """
-    sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    sized = grouped.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    sent = sized.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        units, copies = unpacked(rows["packed"], "f8"), rows["copies"].to_numpy()
-        here = (rows["own"] == rows["block"]).to_numpy()
-        block, weight, links = units[here], copies[here], np.zeros(len(rows), "i8")
-        for start in range(0, len(rows), 1024):
-            links[start : start + 1024] = (units[start : start + 1024] @ block.T >= least_cosine) @ weight
-        links[here] -= weight * (np.einsum("ij,ij->i", block, block) >= least_cosine)
+        units, copies, links = unpacked(rows["packed"], "f8"), rows["copies"].to_numpy(), np.zeros(len(rows), "i8")
+        low, high = (np.flatnonzero(rows["own"] == rows[side]) for side in ("low", "high"))
+        same = rows["low"].iloc[0] == rows["high"].iloc[0]
+        for here, there in [(low, high)] if same else [(low, high), (high, low)]:
+            for start in range(0, len(here), 1024):
+                part = here[start : start + 1024]
+                links[part] = (units[part] @ units[there].T >= least_cosine) @ copies[there]
+        if same:
+            links -= copies * (np.einsum("ij,ij->i", units, units) >= least_cosine)
         return pd.DataFrame({"node": rows["node"], "links": links})
 
-    counted = sent.groupBy("component", "block").applyInPandas(count, "node long, links long")
+    counted = block_pairs(grouped).groupBy("component", "low", "high").applyInPandas(count, "node long, links long")
     return counted.groupBy("node").agg(F.sum("links").alias("links"))
 
 

@@ -96,6 +96,18 @@ def test_embedding_passes_go_on_until_links_run_out(spark):
     assert 0.99 * wanted <= found <= wanted
 
 
+def test_links_of_a_large_component_are_counted_two_blocks_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 50)
+    vectors = np.random.default_rng(9).standard_normal((500, 3))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    grouped = spark.createDataFrame([(i, 0, 1 + i % 2, bytearray(one.tobytes())) for i, one in enumerate(units)], "node long, component long, copies long, packed binary")
+    assert embedding_dedup.block_pairs(grouped).groupBy("component", "low", "high").count().agg(F.max("count")).first()[0] < 200
+    close = units @ units.T >= 0.9
+    np.fill_diagonal(close, False)
+    found = {row.node: row.links for row in embedding_dedup.count_links(grouped, 0.9).collect()}
+    assert found == dict(enumerate((close @ (1 + np.arange(500) % 2)).tolist()))
+
+
 def test_top_products_equal_brute_force(spark):
     chance = np.random.default_rng(6)
     vectors = np.round(chance.standard_normal((150, 4)), 1)  # coarse, so that scores tie
