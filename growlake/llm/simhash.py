@@ -1,10 +1,11 @@
 """Near-duplicate documents by SimHash and a Gray-order hierarchical index.
 
-Fingerprints are sorted by Gray rank, which keeps those that share leading
-bits together and lets neighbours differ little. Nodes above them hold the
-bits that all their members share, set or unset. Two nodes whose shared bits
-differ in more places than allowed are dropped with all that is below them;
-two whose members can't differ by more are linked without a look below.
+Fingerprints that differ in few bits agree in one of a few parts, so those that
+share a part meet in one group. There they are sorted by Gray rank, which lets
+neighbours differ little. Nodes above them hold the bits that all their
+members share, set or unset. Two nodes whose shared bits differ in more places
+than allowed are dropped with all that is below them; two whose members can't
+differ by more are linked without a look below.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +25,8 @@ from growlake.llm.staging import staged
 
 #: Children of an index node.
 FANOUT = 4
-#: Node pairs looked at together; bounds a task's memory.
-PAIRS_AT_ONCE = 1_000_000
+#: Node pairs looked at together, and codes read before a search; they bound a task's memory.
+PAIRS_AT_ONCE, GROUP_ROWS = 1_000_000, 200_000
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -64,123 +64,121 @@ def gray_rank(code: Column) -> Column:
 
 
 class GrayIndex:
-    """Levels of nodes over codes in Gray order: the bits that all and that any members have."""
+    """Levels of nodes over codes in Gray order: the bits that all and that any members have.
 
-    def __init__(self, every: np.ndarray, some: np.ndarray, height: int) -> None:
+    The top level has one node for every FANOUT ** `height` codes.
+    """
+
+    def __init__(self, codes: np.ndarray, height: int) -> None:
+        every = some = codes
         self.levels = [(every, some)]
-        for _ in range(height - 1):
-            firsts = np.arange(0, len(every), FANOUT)
-            every, some = np.bitwise_and.reduceat(every, firsts), np.bitwise_or.reduceat(some, firsts)
+        for _ in range(height):
+            every = np.bitwise_and.reduce(every.reshape(-1, FANOUT), axis=1)
+            some = np.bitwise_or.reduce(some.reshape(-1, FANOUT), axis=1)
             self.levels.append((every, some))
 
-    @staticmethod
-    def height(rows: int) -> int:
-        """Levels that `rows` codes need up to a single node."""
-        height = 1
-        while rows > 1:
-            rows, height = -(-rows // FANOUT), height + 1
-        return height
-
+    def near(self, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield arrays of rows that connect all codes of a top node within `distance` bits.
+
+        A group whose members are all near each other gives links along it
+        only, not all its pairs.
+        """
+        roots = np.arange(len(self.levels[-1][0]))
+        waiting = [(len(self.levels) - 1, roots, roots)]
+        while waiting:
+            level, a, b = waiting.pop()
+            if len(a) > PAIRS_AT_ONCE:
+                half = len(a) // 2
+                waiting += [(level, a[:half], b[:half]), (level, a[half:], b[half:])]
+                continue
+            every, some = self.levels[level]
+            sure = every[a] & ~some[b] | every[b] & ~some[a]
+            near = np.bitwise_count(sure) <= distance
+            a, b = a[near], b[near]
+            if not level:
+                yield a[a < b], b[a < b]
+                continue
+            most = np.bitwise_count((some[a] | some[b]) & ~(every[a] & every[b]))
+            close, size = most <= distance, FANOUT**level
+            yield a[close] * size, b[close] * size
+            firsts = a[close & (a == b)] * size
+            yield np.repeat(firsts, size), (firsts[:, None] + np.arange(size)).ravel()
+            a, b = a[~close], b[~close]
+            left, right = np.divmod(np.arange(FANOUT * FANOUT), FANOUT)
+            left, right = (a[:, None] * FANOUT + left).ravel(), (b[:, None] * FANOUT + right).ravel()
+            waiting.append((level - 1, left[left <= right], right[left <= right]))
+
+
+def linked_rows(start: np.ndarray, size: np.ndarray, codes: np.ndarray, distance: int) -> Forest:
+    """Join near rows of each group; groups of similar size share one index.
+
+    A group fills its top node up with copies of its last code.
+    """
+    forest = Forest(len(codes))
+    height = np.ceil(np.log(size) / np.log(FANOUT) - 1e-9).astype("i8")
+    for levels in np.unique(height[size > 1]):
+        chosen = (height == levels) & (size > 1)
+        places = np.minimum(np.arange(FANOUT**levels), size[chosen, None] - 1)
+        rows = (start[chosen, None] + places).ravel()
+        for a, b in GrayIndex(codes[rows], int(levels)).near(distance):
+            forest.link(rows[a], rows[b])
+    return forest
+
+
+def parts(mask: int, count: int) -> list[int]:
+    """The bits that `mask` lacks in `count` parts, each together with the mask, as signed numbers."""
+    free = [bit for bit in range(64) if not mask >> bit & 1]
+    masks = [mask | sum(1 << bit for bit in part.tolist()) for part in np.array_split(free, count)]
+    return np.array(masks, "u8").view("i8").tolist()
+
+
+def with_shared_bits(codes: DataFrame, distance: int, crowd: int) -> DataFrame:
+    """Codes with a `mask` and the bits `shared` under it, so that near codes meet in one group.
+
+    Codes that differ in at most `distance` bits agree in one of
+    `distance` + 1 parts: each code gets that many rows, however large the
+    table. Groups of more than `crowd` codes are split by their other bits
+    in the same way.
+    """
+    masks = parts(0, distance + 1)
+    finer = F.create_map(*[F.lit(one) for mask in masks for one in (mask, parts(mask % 2**64, distance + 1))])
+    shared = F.col("code").bitwiseAND(F.col("mask")).alias("shared")
+    coarse = codes.withColumn("mask", F.explode(F.lit(masks))).select("*", shared)
+    crowded = coarse.groupBy("mask", "shared").agg(F.count("*").alias("size")).where(F.col("size") > crowd)
+    split = coarse.join(crowded, ["mask", "shared"], "left")
+    masks = F.when(F.col("size").isNull(), F.array("mask")).otherwise(finer[F.col("mask")])
+    return split.select("code", "node", F.explode(masks).alias("mask")).select("*", shared)
 
-def near_pairs(left: GrayIndex, right: GrayIndex, distance: int, same: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield arrays of left and right rows within `distance` bits.
 
-    With `same`, both are one index, each pair comes once, and a group whose
-    members are all near each other yields links along it only.
-    """
-    top = len(left.levels) - 1
-    waiting = [(top, np.zeros(1, "i8"), np.zeros(1, "i8"))]
-    while waiting:
-        level, a, b = waiting.pop()
-        if len(a) > PAIRS_AT_ONCE:
-            half = len(a) // 2
-            waiting += [(level, a[:half], b[:half]), (level, a[half:], b[half:])]
-            continue
-        (every_a, some_a), (every_b, some_b) = left.levels[level], right.levels[level]
-        sure = every_a[a] & ~some_b[b] | every_b[b] & ~some_a[a]
-        near = np.bitwise_count(sure) <= distance
-        a, b = a[near], b[near]
-        if not level:
-            if same:
-                a, b = a[a < b], b[a < b]
-            yield a, b
-            continue
-        if same:
-            most = np.bitwise_count((some_a[a] | some_b[b]) & ~(every_a[a] & every_b[b]))
-            for i, j in zip(a[most <= distance], b[most <= distance]):
-                size = FANOUT**level
-                first = np.arange(i * size, min((i + 1) * size, len(left.levels[0][0])))
-                second = np.arange(j * size, min((j + 1) * size, len(left.levels[0][0])))
-                members = np.concatenate([first, second])
-                yield np.full(len(members), i * size), members
-            a, b = a[most > distance], b[most > distance]
-        child = np.arange(FANOUT)
-        grid = np.broadcast_to((a[:, None] * FANOUT + child)[:, :, None], (len(a), FANOUT, FANOUT)).ravel()
-        other = np.broadcast_to((b[:, None] * FANOUT + child)[:, None, :], (len(b), FANOUT, FANOUT)).ravel()
-        inside = (grid < len(left.levels[level - 1][0])) & (other < len(right.levels[level - 1][0]))
-        if same:
-            inside &= grid <= other
-        waiting.append((level - 1, grid[inside], other[inside]))
-
-
-def link_fingerprints(codes: DataFrame, distance: int, group_rows: int = 16384) -> DataFrame:
+def link_fingerprints(codes: DataFrame, distance: int, crowd: int = 50_000) -> DataFrame:
     """Links that connect all codes within `distance` bits, directly or through others.
 
     `codes` has distinct `code` values with a `node` number each; returns
-    `a` and `b`. Ranges of Gray ranks of about `group_rows` codes form the
-    index's upper nodes. Only their shared bits (two numbers a range) reach
-    the driver. Each range is searched by one task, which also gets the codes
-    of lower ranges that its shared bits don't rule out.
+    `a` and `b`. A task reads its groups one after the other, each in Gray
+    order, and searches many of them at a time.
     """
-    ranked = codes.withColumn("rank", gray_rank(F.col("code")))
-    groups = -(-ranked.count() // group_rows)
-    cuts = [i / groups for i in range(1, groups)] or [0.5]
-    bounds = np.unique(ranked.agg(F.percentile_approx("rank", cuts, 10 * max(groups, 1000))).first()[0] or [])
 
-    def home(frame: pa.RecordBatch) -> np.ndarray:
-        return np.searchsorted(bounds, np.asarray(frame.column("rank")), side="left")
-
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(home(batch).astype("i4")), batch.column("code")], ["range", "code"])
-
-    shared = ranked.mapInArrow(numbered, "range int, code long").groupBy("range")
-    shared = sorted(shared.agg(F.expr("bit_and(code)"), F.expr("bit_or(code)")).collect())
-    ranges = np.array([row[0] for row in shared])
-    every, some = (np.array([row[i] for row in shared], "i8").view("u8") for i in (1, 2))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            order = np.argsort(np.asarray(batch.column("rank")))
-            batch = batch.take(pa.array(order))
-            own, held = home(batch), np.asarray(batch.column("code")).view("u8")
-            height = max(GrayIndex.height(len(held)), GrayIndex.height(len(ranges)))
-            rows, targets = [np.arange(len(held))], [own]
-            for row, at in near_pairs(GrayIndex(held, held, height), GrayIndex(every, some, height), distance):
-                later = ranges[at] > own[row]
-                rows.append(row[later])
-                targets.append(ranges[at[later]])
-            row, target = np.concatenate(rows), np.concatenate(targets)
-            sent = batch.select(["code", "node", "rank"]).take(pa.array(row))
-            columns = [pa.array(target.astype("i4")), pa.array(target != own[row]), *sent.columns]
-            yield pa.RecordBatch.from_arrays(columns, ["range", "guest", "code", "node", "rank"])
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["guest", "rank"])
-        held, guest = rows["code"].to_numpy("i8").view("u8"), rows["guest"].to_numpy(bool)
-        own, others, forest = held[~guest], held[guest], Forest(len(held))
-        height = max(GrayIndex.height(len(own)), GrayIndex.height(len(others)))
-        index = GrayIndex(own, own, height)
-        for a, b in near_pairs(index, index, distance, same=True):
-            forest.link(a, b)
-        if len(others):
-            for a, b in near_pairs(GrayIndex(others, others, height), index, distance):
-                forest.link(a + len(own), b)
-        a, b = forest.links(rows["node"].to_numpy())
-        return pd.DataFrame({"a": a, "b": b})
-
-    sent = ranked.mapInArrow(send, "range int, guest boolean, code long, node long, rank long")
-    return sent.groupBy("range").applyInPandas(search, "a long, b long")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], False
+        batches = iter(batches)
+        while not last:
+            batch = next(batches, None)
+            last = batch is None
+            held += [] if last else [batch]
+            if not held or sum(one.num_rows for one in held) < GROUP_ROWS and not last:
+                continue
+            table = pa.Table.from_batches(held).combine_chunks()
+            mask, shared, codes, nodes = (table[name].to_numpy() for name in ("mask", "shared", "code", "node"))
+            start = np.flatnonzero(np.append(True, (mask[1:] != mask[:-1]) | (shared[1:] != shared[:-1])))
+            end = len(nodes) if last else start[-1]  # the last group may go on
+            size = np.diff(np.append(start[start < end], end))
+            held = table.slice(end).to_batches()
+            a, b = linked_rows(start[start < end], size, codes[:end].view("u8"), distance).links(nodes[:end])
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    grouped = with_shared_bits(codes, distance, crowd).withColumn("rank", gray_rank(F.col("code")))
+    ordered = grouped.repartition("mask", "shared").sortWithinPartitions("mask", "shared", "rank")
+    return ordered.select("mask", "shared", "code", "node").mapInArrow(search, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, distance: int = 2) -> DataFrame:

@@ -56,12 +56,13 @@ def test_simhash_groups_equal_brute_force(spark):
     assert {row.doc_id: row.component_id for row in found} == grouped(prints, lambda a, b: (a ^ b).bit_count() <= 2)
 
 
-def test_gray_index_finds_all_near_codes(spark):
+def test_gray_index_finds_all_near_codes(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 150)
     chance = np.random.default_rng(3)
     codes = chance.integers(0, 1 << 62, 400)
     codes = np.unique(np.concatenate([codes, codes ^ 1, codes ^ (1 << 61), codes[:1] ^ chance.integers(0, 256, 300)]))
     table = spark.createDataFrame([(int(code), i) for i, code in enumerate(codes)], "code long, node long").repartition(3)
-    found = {row.node: row.component for row in connected_components(simhash.link_fingerprints(table, 2, group_rows=100)).collect()}
+    found = {row.node: row.component for row in connected_components(simhash.link_fingerprints(table, 2, crowd=60)).collect()}
     forest = Forest(len(codes))
     for i, code in enumerate(codes):
         near = np.flatnonzero(np.bitwise_count(codes ^ code) <= 2)
