@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,9 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from growlake.llm.encoding import ChunkEncoder, text_slices, tokenizer_file
+from growlake.llm.encoding import BYTE_OF, ChunkEncoder, text_slices, tokenizer_file
 
 NO_PAIR = np.iinfo(np.int64).max
+#: How these vocabularies cut normalised text into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same for lower-case text of the first 256 characters, which needs no other normalisation.
+LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼-¾]+").findall
+BEYOND_LATIN = re.compile(r"[^\x00-\xff]").search
+#: Spelling of each byte but the newline, which no word holds.
+CHARACTER_OF = {byte: character for character, byte in BYTE_OF.items() if byte != 10}
 
 
 class MergeTable:
@@ -99,7 +107,8 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            saved = json.load(file)
+        model = saved["model"]
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         self.table = MergeTable(vocabulary, model["merges"])
         single = [symbol for symbol in vocabulary if len(symbol) == 1]
@@ -110,42 +119,33 @@ class WordEncoder:
             self.last[ord(symbol)] = vocabulary.get(symbol + suffix, -1)
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = {token.content: np.array([i], "<u4").tobytes() for i, token in added.items()}
+        splitter = json.dumps(saved["pre_tokenizer"], ensure_ascii=False)
+        self.plain = json.dumps(WORD_PATTERN)[1:-1] in splitter
         self.chunks = ChunkEncoder(self.split, self.encode_chunks, limit=300_000)
 
     def split(self, text: str) -> list[str]:
-        """Chunks between blanks and newlines, with special tokens on their own."""
+        """The normalised words of a text, with special tokens on their own."""
         for token in self.special:
             if token in text:
                 head, _, tail = text.partition(token)
                 return [*self.split(head), token, *self.split(tail)]
-        return text.replace("\n", " ").split(" ")
-
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Packed ids of each chunk; the chunks are normalised and cut into words together."""
-        normal = self.tokenizer.normalizer.normalize_str("\n".join(chunks)).split(" ")
-        if len(normal) != len(chunks):  # a chunk holds other white space
-            return [self.special.get(chunk) or self.encode_cut([chunk])[0] for chunk in chunks]
-        found = self.encode_cut(normal)
-        return [self.special.get(chunk, ids) for chunk, ids in zip(chunks, found)] if self.special else found
-
-    def encode_cut(self, chunks: list[str]) -> list[bytes]:
-        """Packed ids of normalised chunks, each distinct word merged once."""
-        if len(chunks) == 1:
-            chunks = [self.tokenizer.normalizer.normalize_str(chunks[0])]
-        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(chunks))
-        words = [word for word, _ in cut]
+        if self.plain and not BEYOND_LATIN(text):
+            return LATIN_WORDS(text.lower())
+        normal = self.tokenizer.normalizer.normalize_str(text)
+        return [normal[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def encode_chunks(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word, written with a character for each of its bytes."""
+        spelled = "\n".join(words).encode().decode("latin-1").translate(CHARACTER_OF).split("\n")
         by_width = defaultdict(list)
-        for word in set(words):
+        for word in filter(None, spelled):
             by_width[max(2, 1 << (len(word) - 1).bit_length())].append(word)
-        found: dict[str, bytes] = {}
+        found: dict[str, bytes] = {"": b""}
         for width, group in by_width.items():
             step = max(1, 2_000_000 // width)
             for start in range(0, len(group), step):
                 found.update(self.encode_words(group[start : start + step], width))
-        packed = [found[word] for word in words]
-        ends = np.cumsum([len(chunk) + 1 for chunk in chunks])
-        bounds = [0, *np.searchsorted([start for _, (start, _) in cut], ends).tolist()]
-        return [b"".join(packed[a:b]) for a, b in zip(bounds, bounds[1:])]
+        return [self.special.get(word) or found[other] for word, other in zip(words, spelled)]
 
     def encode_words(self, words: list[str], width: int) -> Iterator[tuple[str, bytes]]:
         lengths = np.array([len(word) for word in words])

@@ -1,8 +1,6 @@
-"""Batch text encoding with a cache over white-space separated chunks.
-
-A tokenizer never merges across the places where `split` cuts, and natural
-text repeats its words, so a worker encodes each distinct chunk once and
-joins the packed ids of the chunks of a text.
+"""Batch text encoding with a cache over the chunks of text between which a
+tokenizer never merges. Natural text repeats its words, so a worker encodes
+each distinct chunk once and joins the packed ids of the chunks of a text.
 """
 
 from __future__ import annotations
