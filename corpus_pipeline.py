@@ -31,7 +31,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that another place already has, in the same or a similar form."""
-    return with_text(drop_repeated_lines(numbered(docs), "_row"), docs)
+    return with_text(drop_repeated_lines(numbered(docs), "_row", counts=False), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
