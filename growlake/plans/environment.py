@@ -137,19 +137,21 @@ def quality_flags(spark: SparkSession, base: str) -> DataFrame:
     return c.select("event_id", "sensor_type", flag.alias("data_quality_flag"))
 
 
+def reading_band(value: Column, stype: Column) -> Column:
+    """in_range, warning or beyond, by the type's operating range and its margin."""
+    def band(lo: float, hi: float) -> Column:
+        d = WARNING_MARGINS_BY_RANGE[(lo, hi)] * (hi - lo)
+        return (F.when(C.between(value, lo, hi), "in_range")
+                .when(C.between(value, lo - d, hi + d), "warning").otherwise("beyond"))
+    return F.when(value.isNotNull(), by_type(stype, OPERATING_RANGES, band))
+
+
 def classify_readings(spark: SparkSession, base: str) -> DataFrame:
     """Each reading in range, in its warning margin or beyond, and any safe-band breach."""
     c = converted(spark, base)
     v, t = F.col("value"), F.col("stype")
-
-    def band(lo: float, hi: float) -> Column:
-        d = WARNING_MARGINS_BY_RANGE[(lo, hi)] * (hi - lo)
-        return (F.when(C.between(v, lo, hi), "in_range")
-                .when(C.between(v, lo - d, hi + d), "warning").otherwise("beyond"))
-
-    b = by_type(t, OPERATING_RANGES, band)
     safe = by_type(t, SAFE_BANDS, lambda lo, hi: ~C.between(v, lo, hi))
-    return c.select("event_id", t.alias("sensor_type"), F.when(v.isNotNull(), b).alias("band"),
+    return c.select("event_id", t.alias("sensor_type"), reading_band(v, t).alias("band"),
                     F.when(v.isNotNull(), safe).alias("safe_breach"))
 
 

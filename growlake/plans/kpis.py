@@ -3,6 +3,8 @@ daily site trend and the stateless threshold alerts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,42 +109,40 @@ ALERT_RULES = {
 }
 
 
-def _alert(df: DataFrame, alert_type: str, entity: Column, threshold: Column, actual: Column) -> DataFrame:
+def _alert(df: DataFrame, alert_type: str, entity: Column, threshold: Column, actual: Column,
+           carried: Sequence[str]) -> DataFrame:
     sev, action, channel = ALERT_RULES[alert_type]
     return df.select("event_id", F.lit(alert_type).alias("alert_type"), entity.alias("entity_id"),
                      threshold.cast("double").alias("threshold"), actual.cast("double").alias("actual_value"),
                      F.lit(sev).alias("severity"), F.lit(action).alias("recommended_action"),
-                     F.lit(channel).alias("notification_channel"), "timestamp")
-
+                     F.lit(channel).alias("notification_channel"), "timestamp", *carried)
 
-def alert_rows(equipment: DataFrame, sensors: DataFrame, irrigation: DataFrame) -> DataFrame:
-    """Stateless rule evaluation over validated events; works on batch and streaming input.
 
-    equipment: event_id, equipment_id, equipment_type (normalised), status,
-    failure_probability, timestamp. sensors: event_id, facility_id, stype,
-    value, timestamp. irrigation: event_id, facility_id, zone_id,
-    irrigation_active, flow_rate_liters_per_minute, timestamp.
+def alert_rows(equipment: DataFrame, sensors: DataFrame, irrigation: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Stateless alert rules over equipment, sensor and irrigation events that pass
+    validation; for batch and streaming input. `carried` columns, which all three
+    must have, stay on the alerts.
     """
     none = F.lit(None).cast("double")
-    eq = equipment
+    eq = equipment.filter(F.size(E.equipment_rules(equipment)) == 0)
+    kind, error = C.lower_trim("equipment_type"), C.normalize_status("operating_status") == "ERROR"
     parts = [
         _alert(eq.filter(F.col("failure_probability") > 0.35), "HIGH_FAILURE_RISK", F.col("equipment_id"),
-               F.lit(0.35), F.col("failure_probability")),
-        _alert(eq.filter(F.col("equipment_type").isin(*PUMP_TYPES) & (F.col("status") == "ERROR")), "PUMP_FAULT",
-               F.col("equipment_id"), none, none),
-        _alert(eq.filter((F.col("equipment_type") == "led_panel") & (F.col("status") == "ERROR")), "LED_FAULT",
-               F.col("equipment_id"), none, none),
+               F.lit(0.35), F.col("failure_probability"), carried),
+        _alert(eq.filter(kind.isin(*PUMP_TYPES) & error), "PUMP_FAULT", F.col("equipment_id"), none, none, carried),
+        _alert(eq.filter((kind == "led_panel") & error), "LED_FAULT", F.col("equipment_id"), none, none, carried),
     ]
-    ent = F.concat_ws("/", F.col("facility_id"), F.col("stype"))
+    v, _, _ = EN.convert(F.col("sensor_value"), F.col("unit"))
+    readings = sensors.filter(F.size(EN.sensor_rules(v)) == 0)
+    site, stype = C.upper_trim("facility_id"), C.lower_trim("sensor_type")
     for t, op, lim, name in (("water_ph", "lt", 5.5, "LOW_PH"), ("dissolved_oxygen", "lt", 5.0, "LOW_DISSOLVED_OXYGEN"),
                              ("air_temperature", "gt", 28.0, "HIGH_AIR_TEMPERATURE"), ("humidity", "lt", 60.0, "LOW_HUMIDITY")):
-        v = F.col("value")
         hit = (v < lim) if op == "lt" else (v > lim)
-        parts.append(_alert(sensors.filter((F.col("stype") == t) & hit), name, ent, F.lit(lim), v))
-    parts.append(_alert(irrigation.filter((F.col("irrigation_active") == F.lit(True))
-                                          & (F.col("flow_rate_liters_per_minute") <= 0)), "FLOW_INTERRUPTED",
-                        F.concat_ws("/", F.col("facility_id"), F.col("zone_id")), F.lit(0.0),
-                        F.col("flow_rate_liters_per_minute")))
+        parts.append(_alert(readings.filter((stype == t) & hit), name, F.concat_ws("/", site, stype), F.lit(lim), v, carried))
+    flow = F.col("flow_rate_liters_per_minute")
+    stopped = (F.size(Z.irrigation_rules()) == 0) & (F.col("irrigation_active") == F.lit(True)) & (flow <= 0)
+    parts.append(_alert(irrigation.filter(stopped), "FLOW_INTERRUPTED", F.concat_ws("/", site, C.upper_trim("zone_id")),
+                        F.lit(0.0), flow, carried))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -151,15 +151,4 @@ def alert_rows(equipment: DataFrame, sensors: DataFrame, irrigation: DataFrame)
 
 def threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Stateless threshold alerts from validated equipment, sensor and irrigation events."""
-    ev = E.events(spark, base)
-    eq = ev.filter(F.size(E.equipment_rules(ev)) == 0).select(
-        "event_id", "equipment_id", C.lower_trim("equipment_type").alias("equipment_type"),
-        C.normalize_status("operating_status").alias("status"), "failure_probability", "timestamp")
-    se = EN.converted(spark, base)
-    se = se.filter(F.size(EN.sensor_rules(F.col("value"))) == 0).select(
-        "event_id", C.upper_trim("facility_id").alias("facility_id"), "stype", "value", "timestamp")
-    ir = Z.irrigation_events(spark, base)
-    ir = ir.join(Z.irrigation_rule_errors(spark, base).filter("valid").select("event_id"), "event_id", "left_semi")
-    ir = ir.select("event_id", C.upper_trim("facility_id").alias("facility_id"), C.upper_trim("zone_id").alias("zone_id"),
-                   "irrigation_active", "flow_rate_liters_per_minute", "timestamp")
-    return alert_rows(eq, se, ir)
+    return alert_rows(E.events(spark, base), EN.events(spark, base), Z.irrigation_events(spark, base))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growlake.functions import columns as C
@@ -47,15 +47,20 @@ def irrigation_episodes(spark: SparkSession, base: str) -> DataFrame:
                                                             "water_liters")
 
 
-def irrigation_rule_errors(spark: SparkSession, base: str) -> DataFrame:
-    """Every presence and range rule each irrigation event breaks."""
-    ev = irrigation_events(spark, base)
+def irrigation_rules() -> Column:
+    """Names of the presence and range rules an irrigation event breaks."""
     nums = ["flow_rate_liters_per_minute", "pressure_kpa", "irrigation_duration_seconds", "water_delivered_liters",
             "nutrient_solution_delivered_liters"]
     rules = [("facility_id_missing", C.is_missing("facility_id")), ("zone_id_missing", C.is_missing("zone_id")),
              ("event_type_enum", ~F.coalesce(F.col("event_type").isin(*IRRIGATION_TYPES), F.lit(False)))]
     rules += [(f"{c}_range", F.col(c).isNull() | (F.col(c) < 0)) for c in nums]
-    return ev.select("event_id", C.rule_array(rules).alias("errors")).withColumn("valid", F.size("errors") == 0)
+    return C.rule_array(rules)
+
+
+def irrigation_rule_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Every presence and range rule each irrigation event breaks."""
+    errors = irrigation_events(spark, base).select("event_id", irrigation_rules().alias("errors"))
+    return errors.withColumn("valid", F.size("errors") == 0)
 
 
 def lighting_summary(spark: SparkSession, base: str) -> DataFrame:

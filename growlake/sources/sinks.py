@@ -137,6 +137,17 @@ def append_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: Se
         raise OSError(f"can't rename {hidden} to {folder}")
 
 
+def written_batches(spark: SparkSession, table_path: str) -> list[int]:
+    """Ids of the micro-batches that `append_batch` has completed, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(table_path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path(table_path)):
+        return []
+    names = [entry.getPath().getName() for entry in files.listStatus(path(table_path))]
+    ids = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+    return sorted(one for one in ids if files.exists(path(f"{table_path}/batch={one}/_SUCCESS")))
+
+
 def table_for(spark: SparkSession, name: str, source: str) -> str:
     """The warehouse folder of table `name` built from one source folder, stable
     across reruns so that idempotent appends can recognise rows already landed."""
