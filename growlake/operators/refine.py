@@ -309,6 +309,18 @@ def typed_family(elements: DataFrame, fam: Family) -> DataFrame:
     return typed.select(*keep, *out_cols)
 
 
+def typed_table(events: DataFrame, fam: Family, more: Sequence[str] = ()) -> DataFrame:
+    """Rows of a typed event table cleaned by a family's rules, with `errors`; `more` columns stay as they are."""
+    def text(f: Field) -> Column:
+        if f.kind == "timestamp":
+            return F.date_format(f.name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        return F.col(f.name).cast("string")
+
+    _, _, value_cols, out_cols = _cached(("family", fam.name), lambda: _family_projections(fam))
+    texts = events.select(*more, *[text(f).alias("_t_" + f.name) for f in fam.fields])
+    return texts.select(*more, *value_cols).select(*more, *out_cols)
+
+
 def with_registry_rules(df: DataFrame, key: str, registry_ids: DataFrame, reason: str) -> DataFrame:
     """Append `reason` to `errors` where a non-null `key` matches no registry id.
 

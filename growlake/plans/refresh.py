@@ -20,6 +20,7 @@ from growlake.operators import refine as R
 from growlake.plans import bronze as B
 from growlake.plans import equipment as E
 from growlake.plans import model as M
+from growlake.plans import star as ST
 from growlake.session import use_utc
 from growlake.sources import sinks
 from growlake.sources.raw import bronze_rows
@@ -68,9 +69,7 @@ def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id:
         dim = sinks.save_table(M.equipment_dimension(spark, base), f"{root}/dim_equipment")
         fact = sinks.save_table(M.equipment_fact(spark, base), f"{root}/fact_equipment", ["date_key"])
         written = dim.count() + fact.count()
-        for name, table in {**M.star_dimensions(spark, base), **M.star_facts(spark, base)}.items():
-            written += sinks.save_table(table, f"{root}/{name}").count()
-        return written, 0
+        return written + ST.telemetry_facts(spark, base).count(), 0
 
     def kpi() -> tuple[int, int]:
         k = sinks.save_table(E.data_quality_score(spark, base), f"{root}/kpi_data_quality")

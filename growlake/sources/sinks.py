@@ -11,7 +11,7 @@ leaves a half-written table behind.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +30,19 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse(spark)}/{name}/v-{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(df: DataFrame, name: str, partitions: Mapping[str, Column] | None = None) -> DataFrame:
+def name_table(spark: SparkSession, name: str, path: str, columns: Sequence[str]) -> None:
+    """Let SQL read the Parquet folder `path` as `name`, in place of an earlier version."""
+    shown = ", ".join(f"`{column}`" for column in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {shown} FROM parquet.`{path}`")
+
+
+def publish(df: DataFrame, name: str, partitions: Mapping[str, Column] | None = None,
+            check: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Write `df` as a new version of warehouse table `name` and return it read back.
 
+    SQL reads the new version by that name once `check`, if given, has not
+    raised an error on it.
+
     Partition folders come from derived columns so stored values keep their
     exact text and type; the read-back has `df`'s columns in `df`'s order.
     Earlier versions stay until an operator retires them.
@@ -47,7 +57,11 @@ def publish(df: DataFrame, name: str, partitions: Mapping[str, Column] | None =
     if partitions:
         w = w.partitionBy(*partitions)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*cols)
+    written = df.sparkSession.read.schema(staged.schema).parquet(path).select(*cols)
+    if check is not None:
+        check(written)
+    name_table(df.sparkSession, name, path, cols)
+    return written
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:

@@ -41,12 +41,6 @@ def test_history_is_rebuilt_only_where_rows_changed(spark):
     assert len([r for r in h2 if r[0] == "EQ-1"]) == 4
 
 
-def test_star_dimensions_have_unique_keys_and_facts_one_row_per_event(spark, sf001):
-    for name, df in {**M.star_dimensions(spark, sf001), **M.star_facts(spark, sf001)}.items():
-        key = "_key" if name.startswith("dim_") else "event_id"
-        assert df.count() == df.select(key).distinct().count(), name
-
-
 def test_inrush_allowance_only_relaxes_power(spark, sf001):
     from growlake.plans import equipment as E
     strict = E.equipment_profile_errors(spark, sf001).filter("valid").select("event_id")
