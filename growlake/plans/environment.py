@@ -175,11 +175,16 @@ def _in_operating(stypes: tuple[str, ...]) -> Column:
     return by_type(t, {k: OPERATING_RANGES[k] for k in stypes}, lambda lo, hi: C.between(v, lo, hi))
 
 
-def environmental_stability(spark: SparkSession, base: str) -> DataFrame:
-    """Share of readings per site inside the operating range of six sensor types."""
+def stability(spark: SparkSession, base: str, *groups: Column) -> DataFrame:
+    """`v`, the percent of readings inside the operating range of six sensor types, per site and further groups."""
     c = converted(spark, base).filter(F.col("value").isNotNull() & F.col("stype").isin(*STABILITY_TYPES))
-    g = c.groupBy(C.upper_trim("facility_id").alias("facility_id")).agg(
+    return c.groupBy(C.upper_trim("facility_id").alias("facility_id"), *groups).agg(
         (F.lit(100.0) * F.count_if(_in_operating(STABILITY_TYPES)) / F.count("*")).alias("v"))
+
+
+def environmental_stability(spark: SparkSession, base: str) -> DataFrame:
+    """Share of readings per site inside the operating range of six sensor types."""
+    g = stability(spark, base)
     return g.select("facility_id", *C.kpi_columns(F.col("v"), 98.0, F.col("v") >= 98))
 
 

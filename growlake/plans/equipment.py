@@ -509,8 +509,8 @@ def detect_startups(spark: SparkSession, base: str) -> DataFrame:
                     "timestamp")
 
 
-def energy_parts(spark: SparkSession, base: str) -> DataFrame:
-    """Energy of every reading's hold time as facility_id, zone_id, month and kwh, split at month edges.
+def hold_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Hold time of every reading as facility_id, zone_id, status, power_kw, month and seconds, split at month edges.
 
     Each reading gives a row for its own month, and one for the next month
     where its hold time reaches into it.
@@ -521,14 +521,19 @@ def energy_parts(spark: SparkSession, base: str) -> DataFrame:
     month = F.to_date(F.date_trunc("month", start))
     following = F.add_months(month, 1)
     edge = following.cast("timestamp")
-    power = F.coalesce(F.col("power_consumption_kw"), F.lit(0.0))
 
     def part(month: Column, seconds: Column) -> Column:
-        return F.struct(month.alias("month"), (power * seconds / 3600.0).alias("kwh"))
+        return F.struct(month.alias("month"), seconds.alias("seconds"))
 
     parts = F.when(end > edge, F.array(part(month, C.seconds_between(edge, start)), part(following, C.seconds_between(end, edge)))
                    ).otherwise(F.array(part(month, F.col("hold_seconds"))))
-    return ev.select(C.upper_trim("facility_id").alias("facility_id"), C.clean_upper("zone_id").alias("zone_id"), F.inline(parts))
+    return ev.select(C.upper_trim("facility_id").alias("facility_id"), C.clean_upper("zone_id").alias("zone_id"), "status",
+                     F.coalesce("power_consumption_kw", F.lit(0.0)).alias("power_kw"), F.inline(parts))
+
+
+def energy_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Energy of every reading's hold time as facility_id, zone_id, month and kwh."""
+    return hold_parts(spark, base).select("facility_id", "zone_id", "month", (F.col("power_kw") * F.col("seconds") / 3600.0).alias("kwh"))
 
 
 def energy_consumption(spark: SparkSession, base: str) -> DataFrame:
@@ -541,14 +546,18 @@ def energy_by_zone(spark: SparkSession, base: str) -> DataFrame:
     return energy_parts(spark, base).groupBy("facility_id", "zone_id", "month").agg(F.sum("kwh").alias("energy_kwh"))
 
 
+def up_share(seconds: str) -> Column:
+    """Percent of held time spent up, of that up or down; null where there is none."""
+    up = F.sum(F.when(F.col("status").isin(*UP), F.col(seconds)).otherwise(0.0))
+    down = F.sum(F.when(F.col("status").isin(*DOWN), F.col(seconds)).otherwise(0.0))
+    return F.when(up + down > 0, F.lit(100.0) * up / (up + down))
+
+
 def equipment_availability(spark: SparkSession, base: str) -> DataFrame:
     """Share of equipment time per site spent up rather than in error or offline."""
     ev = with_hold(asset_events(spark, base))
-    up = F.sum(F.when(F.col("status").isin(*UP), F.col("hold_seconds")).otherwise(0.0))
-    down = F.sum(F.when(F.col("status").isin(*DOWN), F.col("hold_seconds")).otherwise(0.0))
-    g = ev.groupBy(C.upper_trim("facility_id").alias("facility_id")).agg(up.alias("u"), down.alias("d"))
-    v = F.when(F.col("u") + F.col("d") > 0, F.lit(100.0) * F.col("u") / (F.col("u") + F.col("d")))
-    return g.select("facility_id", *C.kpi_columns(v, 99.0, v >= 99))
+    g = ev.groupBy(C.upper_trim("facility_id").alias("facility_id")).agg(up_share("hold_seconds").alias("v"))
+    return g.select("facility_id", *C.kpi_columns(F.col("v"), 99.0, F.col("v") >= 99))
 
 
 def services(spark: SparkSession, base: str) -> DataFrame:

@@ -96,6 +96,36 @@ def period_trend(spark: SparkSession, base: str) -> DataFrame:
                     "mean_biomass_g")
 
 
+def harvests(crops: DataFrame) -> DataFrame:
+    """Each harvested batch's facility, month and yield, taken at its first harvested reading."""
+    order = F.struct("timestamp", "event_id")
+    done = C.upper_trim("lifecycle_stage") == "HARVESTED"
+    first = crops.filter(done & F.col("crop_batch_id").isNotNull()).groupBy("crop_batch_id").agg(
+        F.min(order).alias("at"), F.min_by(C.upper_trim("facility_id"), order).alias("facility_id"))
+    grown = crops.filter(F.col("biomass_grams").isNotNull()).join(first.select("crop_batch_id", "at"), "crop_batch_id").filter(order <= F.col("at"))
+    weight = grown.groupBy("crop_batch_id").agg(F.max_by("biomass_grams", order).alias("grams"))
+    return first.join(weight, "crop_batch_id", "left").select(
+        "crop_batch_id", "facility_id", F.to_date(F.date_trunc("month", "at.timestamp")).alias("month"), F.coalesce("grams", F.lit(0.0)).alias("grams"))
+
+
+def monthly_site_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Energy, availability, climate stability, critical alerts, harvests and yield per site and month."""
+    key, month = ["facility_id", "month"], F.to_date(F.date_trunc("month", "timestamp")).alias("month")
+    days = E.day_span(spark, base).groupBy(F.to_date(F.date_trunc("month", "day")).alias("month")).agg(F.count("*").alias("days"))
+    held = E.hold_parts(spark, base).groupBy(*key).agg(
+        F.sum(F.col("power_kw") * F.col("seconds") / 3600.0).alias("kwh"), E.up_share("seconds").alias("availability_pct"))
+    stable = EN.stability(spark, base, month).withColumnRenamed("v", "stability_pct")
+    critical = period_trend(spark, base).groupBy("facility_id", F.to_date(F.date_trunc("month", "day")).alias("month")).agg(
+        F.sum("critical_alerts").alias("critical"))
+    grown = harvests(read_table(spark, base, "crop_readings")).groupBy(*key).agg(F.count("*").alias("batches"), F.sum("grams").alias("grams"))
+    rows = read_table(spark, base, "farm_sites").select("facility_id").crossJoin(F.broadcast(days))  # a row per site and month
+    for part in (held, stable, critical, grown):
+        rows = rows.join(part, key, "left")
+    return rows.select(*key, F.coalesce("kwh", F.lit(0.0)).alias("energy_kwh"), "availability_pct", "stability_pct",
+                       (F.coalesce("critical", F.lit(0)) / F.col("days")).alias("critical_alerts_per_day"),
+                       F.coalesce("batches", F.lit(0)).alias("harvested_batches"), F.coalesce("grams", F.lit(0.0)).alias("yield_grams"))
+
+
 ALERT_RULES = {
     # alert type: (severity, recommended action, notification channel)
     "HIGH_FAILURE_RISK": ("HIGH", "Schedule inspection of the asset", "TEAMS"),

@@ -3,17 +3,24 @@ incremental merge, bag union of the typed stores and event lineage."""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growlake.functions import columns as C
 from growlake.functions.lookups import DEFAULT_AS_OF
+from growlake.operators import refine as R
+from growlake.operators.joins import asof_latest
+from growlake.plans import bronze as B
 from growlake.plans import equipment as E
+from growlake.plans import model as M
 from growlake.plans.bronze import elements
 from growlake.session import use_utc
 from growlake.sources import sinks
 from growlake.sources.raw import vtext
-from growlake.sources.tables import TYPED_TABLES, read_table
+from growlake.sources.tables import TYPED_TABLES, read_table, table_path
 
 WIRE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
@@ -53,55 +60,79 @@ RETENTION_DAYS = {**{t: 7 for t in TYPED_TABLES}, "raw_events": 365}
 
 
 def retention_plan(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per table and day: keep, or archive then purge, under the retention policy.
+    """Per stored table and day: keep, or archive then purge, under the retention policy.
 
-    The plan is then carried out by `enforce_retention`, which archives and
-    verifies every expired day before writing the kept version of each table.
+    The plan is carried out: expired days are archived and verified, and
+    verified ones leave the table that SQL reads as `<table>_current`.
     """
-    plan = retention_days(spark, base, as_of)
-    enforce_retention(spark, base, as_of)
-    return plan
+    use_utc(spark)
+    plans = []
+    for name, keep in RETENTION_DAYS.items():
+        table, column = read_table(spark, base, name), "received_at" if name == "raw_events" else "timestamp"
+        sinks.name_table(spark, name, table_path(base, name), table.columns)
+        plans.append(retire(table, name, column, keep, as_of, base).select("table_name", "day", "rows", "action"))
+    return reduce(DataFrame.unionByName, plans)
 
 
-def enforce_retention(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Archive expired days of every table as compressed Parquet, verify each
-    archived day by row count and row hash, and write each table's kept
-    version without the verified days. Returns the per-day verification report."""
-    use_utc(spark)
-    reports = []
-    for t, keep in RETENTION_DAYS.items():
-        df = read_table(spark, base, t)
-        day_col = "received_at" if t == "raw_events" else "timestamp"
-        staged = df.withColumn("_day", C.utc_date(day_col))
-        cutoff = F.date_sub(F.to_date(F.lit(as_of).cast("timestamp")), keep)
-        root = sinks.new_table_path(spark, f"retention_{t}")
-        rep = sinks.archive_expired(staged, "_day", cutoff, f"{root}/archive", f"{root}/kept")
-        reports.append(rep.select(F.lit(t).alias("table_name"), F.col("_day").alias("day"), "rows",
-                                  "archived_rows", "verified"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+def retire(table: DataFrame, name: str, column: str, keep: int, as_of: str, base: str) -> DataFrame:
+    """Apply a retention of `keep` days to a table that SQL knows by `name`; returns its plan per day."""
+    spark, cutoff = table.sparkSession, F.date_sub(F.to_date(F.lit(as_of).cast("timestamp")), keep)
+    dated = table.withColumn("_day", C.utc_date(column))
+    report = sinks.archive_days(dated, "_day", cutoff, sinks.table_for(spark, f"archive_{name}", f"{base}|{as_of}"))
+    sinks.purge_days(name, f"to_date(`{column}`)", report)
+    days = dated.filter("_day is not null").groupBy(F.col("_day").alias("day")).agg(F.count("*").alias("rows"))
+    action = F.when(F.col("day") < cutoff, "archive_then_purge").otherwise("keep")
+    return days.select(F.lit(name).alias("table_name"), "day", "rows", action.alias("action"))
+
 
+#: Days that the layers above bronze are kept.
+LAYER_DAYS = {"silver": 365, "gold": 730, "quarantine": 90}
 
-def retention_days(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+
+def layer_retention(spark: SparkSession, base: str, as_of: str = "2027-05-01") -> DataFrame:
+    """Archive and purge expired days of the silver, gold and quarantine tables; returns the plan per table and day."""
     use_utc(spark)
-    parts = []
-    for t in TYPED_TABLES:
-        parts.append(read_table(spark, base, t).select(F.lit(t).alias("table_name"),
-                                                       C.utc_date("timestamp").alias("day"),
-                                                       F.lit(7).alias("_keep")))
-    parts.append(read_table(spark, base, "raw_events").select(F.lit("raw_events").alias("table_name"),
-                                                              C.utc_date("received_at").alias("day"),
-                                                              F.lit(365).alias("_keep")))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    g = u.filter(F.col("day").isNotNull()).groupBy("table_name", "day").agg(
-        F.count("*").alias("rows"), F.first("_keep").alias("_keep"))
-    cutoff = F.date_sub(F.to_date(F.lit(as_of).cast("timestamp")), F.col("_keep"))
-    return g.select("table_name", "day", "rows",
-                    F.when(F.col("day") < cutoff, "archive_then_purge").otherwise("keep").alias("action"))
+    silver = {f"silver_{family}": job for family, job in (
+        ("equipment", B.silver_equipment), ("environmental", B.silver_environmental), ("crop", B.silver_crop),
+        ("irrigation", B.silver_irrigation), ("lighting", B.silver_lighting), ("maintenance", B.silver_maintenance),
+        ("facility", B.silver_facility))}
+    plans = [retire(job(spark, base), name, "timestamp", LAYER_DAYS["silver"], as_of, base).withColumn("layer", F.lit("silver"))
+             for name, job in silver.items()]
+    fact = sinks.publish(M.equipment_fact(spark, base), "gold_equipment_fact", {"p_date_key": F.col("date_key")})
+    plans.append(retire(fact, "gold_equipment_fact", "timestamp", LAYER_DAYS["gold"], as_of, base).withColumn("layer", F.lit("gold")))
+    received = read_table(spark, base, "raw_events").select("raw_id", "received_at")
+    # The time of validation and the run differ between runs over the same rows.
+    entries = B.quarantine_log(spark, base).drop("validated_at", "run_id").join(received, "raw_id")
+    log = sinks.publish(entries, "quarantine_log")
+    plans.append(retire(log, "quarantine_log", "received_at", LAYER_DAYS["quarantine"], as_of, base).withColumn("layer", F.lit("quarantine")))
+    return reduce(DataFrame.unionByName, plans).select("layer", "table_name", "day", "rows", "action")
+
+
+def replay_quarantined_equipment(spark: SparkSession, base: str) -> DataFrame:
+    """Give quarantined equipment events without a zone that of their asset, and validate them again.
+
+    Accepted events join the valid ones in `silver_equipment`. The table
+    `quarantine_equipment` keeps every event of the replay with the fields
+    that still fail and whether it was accepted. Both are derived from bronze
+    and the registry alone, so a second replay gives the same tables.
+    """
+    use_utc(spark)
+    names = [field.name for field in R.EQUIPMENT.fields]
+    once = R.first_copy(B.typed(spark, base, R.EQUIPMENT), "event_id", ["received_at", "raw_id", "position"])
+    once = once.select(*names, "errors").persist(StorageLevel.MEMORY_AND_DISK)
+    versions = E.asset_versions(spark, base).select("equipment_id", "valid_from", "valid_to", C.clean_upper("zone_id").alias("asset_zone"))
+    held = asof_latest(once.filter(F.size("errors") > 0), versions, ["equipment_id"], "timestamp", "valid_from", "valid_from",
+                       ["valid_to", "asset_zone"], "_v")
+    valid = F.col("_v.valid_to").isNull() | (F.col("timestamp") < F.col("_v.valid_to"))
+    filled = F.when(F.col("zone_id").isNull() & valid, F.col("_v.asset_zone"))
+    left = F.when(filled.isNotNull(), F.array_remove("errors", "zone_id_missing")).otherwise(F.col("errors"))
+    fields = F.array_sort(F.array_distinct(F.transform(left, lambda rule: F.regexp_replace(rule, "_(missing|range|enum)$", ""))))
+    replayed = held.select(*[c for c in names if c != "zone_id"], F.coalesce("zone_id", filled).alias("zone_id"),
+                           filled.isNotNull().alias("zone_filled"), fields.alias("failed_fields"))
+    replayed = sinks.publish(replayed.withColumn("accepted", F.size("failed_fields") == 0), "quarantine_equipment")
+    sinks.publish(once.filter(F.size("errors") == 0).select(names).unionByName(replayed.filter("accepted").select(names)), "silver_equipment")
+    once.unpersist()
+    return replayed.select("event_id", "equipment_id", "zone_id", "zone_filled", "failed_fields", "accepted", "timestamp")
 
 
 def incremental_equipment_merge(spark: SparkSession, base: str) -> DataFrame:

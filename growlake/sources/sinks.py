@@ -194,35 +194,40 @@ def write_bronze(rows: DataFrame, path: str, keys: Sequence[str] = ("raw_id", "p
     return spark.read.parquet(path).drop("p_facility", "p_date")
 
 
-def archive_expired(df: DataFrame, day: str, cutoff: Column, archive_path: str, keep_path: str) -> DataFrame:
-    """Retention for one table: archive rows of days before `cutoff`, verify the
-    archive, then write the kept rows as the table's new version.
-
-    The archive is compressed Parquet partitioned by day; it is verified by
-    row count and an order-independent row hash per day before the kept
-    version is written, so the live table drops only verified days. Nothing
-    is deleted; readers switch to `keep_path` afterwards. Returns one row per
-    archived day with its verified counts.
+def archive_days(df: DataFrame, day: str, cutoff: Column, archive_path: str) -> DataFrame:
+    """Archive the rows of days before `cutoff` as compressed Parquet and verify them.
+
+    Days already in the archive are not written again. Row count and an
+    order-independent row hash must agree for a day to be verified. Returns
+    one row per expired day: its count, the archived count and `verified`.
     """
     spark = df.sparkSession
-    expired = df.filter(F.col(day) < cutoff)
-    def row_hash() -> Column:
+
+    def digest(rows: DataFrame, count: str, total: str) -> DataFrame:
         # Summed as a wide decimal: order-independent and free of overflow.
-        return F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
-
-
-    (expired.write.mode("overwrite").option("compression", "gzip").partitionBy(day).parquet(archive_path))
-    source = expired.groupBy(day).agg(F.count("*").alias("rows"), F.sum(row_hash()).alias("hash"))
-    archived = spark.read.schema(df.schema).parquet(archive_path).select(*df.columns)
-    check = archived.groupBy(day).agg(F.count("*").alias("archived_rows"),
-                                      F.sum(row_hash()).alias("archived_hash"))
-    report = source.join(check, day, "full_outer").withColumn(
-        "verified", F.coalesce((F.col("rows") == F.col("archived_rows")) & (F.col("hash") == F.col("archived_hash")),
-                               F.lit(False)))
-    verified_days = report.filter("verified").select(day)
-    kept = df.join(verified_days, day, "left_anti")
-    kept.write.mode("overwrite").partitionBy(day).parquet(keep_path)
-    return report
+        row_hash = F.xxhash64(*df.columns).cast("decimal(38,0)")
+        return rows.groupBy(day).agg(F.count("*").alias(count), F.sum(row_hash).alias(total))
+
+    expired = df.filter(F.col(day) < cutoff)
+    new = expired
+    if path_exists(spark, f"{archive_path}/_SUCCESS"):
+        new = expired.join(spark.read.schema(df.schema).parquet(archive_path).select(day).distinct(), day, "left_anti")
+    new.select(df.columns).write.mode("append").option("compression", "gzip").partitionBy(day).parquet(archive_path)
+    archived = digest(spark.read.schema(df.schema).parquet(archive_path), "archived_rows", "archived_hash")
+    both = digest(expired, "rows", "hash").join(archived, day, "left")
+    same = (F.col("rows") == F.col("archived_rows")) & (F.col("hash") == F.col("archived_hash"))
+    return both.withColumn("verified", F.coalesce(same, F.lit(False)))
+
+
+def purge_days(name: str, day: str, report: DataFrame) -> None:
+    """Leave the verified days out of what SQL reads as `<name>_current`.
+
+    `day` is the SQL expression of a row's day in the named table `name`. The
+    files stay for the storage's own lifecycle rules to remove.
+    """
+    gone = [row[0] for row in report.filter("verified").select(report.columns[0]).distinct().collect()]  # a date per day
+    kept = "".join(f" AND {day} <> DATE'{one}'" for one in sorted(gone))
+    report.sparkSession.sql(f"CREATE OR REPLACE VIEW `{name}_current` AS SELECT * FROM `{name}` WHERE {day} IS NULL OR (true{kept})")
 
 
 def append_new(df: DataFrame, existing: DataFrame | None, keys: Sequence[str], path: str) -> int:

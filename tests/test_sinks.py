@@ -21,12 +21,23 @@ def test_retention_archives_verifies_then_keeps_recent_days(spark):
     root = tempfile.mkdtemp(prefix="run-retention-")
     days = [dt.date(2026, 5, 1), dt.date(2026, 5, 10), dt.date(2026, 5, 17)]
     df = spark.createDataFrame([(f"e{i}", d, float(i)) for i, d in enumerate(days * 3)], "event_id string, day date, v double")
-    report = sinks.archive_expired(df, "day", F.lit("2026-05-11").cast("date"), f"{root}/archive", f"{root}/kept")
-    rep = {r.day: (r.rows, r.verified) for r in report.collect()}
-    assert rep == {dt.date(2026, 5, 1): (3, True), dt.date(2026, 5, 10): (3, True)}
-    kept = spark.read.parquet(f"{root}/kept")
-    assert sorted({r.day for r in kept.collect()}) == [dt.date(2026, 5, 17)] and kept.count() == 3
-    assert spark.read.parquet(f"{root}/archive").count() == 6
+    sinks.publish(df, "dated_values")
+    for _ in range(2):  # the second run finds every day archived
+        report = sinks.archive_days(df, "day", F.lit("2026-05-11").cast("date"), f"{root}/archive")
+        sinks.purge_days("dated_values", "day", report)
+        assert {r.day: (r.rows, r.verified) for r in report.collect()} == {dt.date(2026, 5, 1): (3, True), dt.date(2026, 5, 10): (3, True)}
+        assert {r.day for r in spark.table("dated_values_current").collect()} == {dt.date(2026, 5, 17)}
+        assert spark.read.parquet(f"{root}/archive").count() == 6
+
+
+def test_days_that_differ_from_their_archive_stay(spark):
+    root = tempfile.mkdtemp(prefix="run-retention-")
+    first = spark.createDataFrame([("a", dt.date(2026, 5, 1))], "event_id string, day date")
+    cutoff = F.lit("2026-06-01").cast("date")
+    sinks.archive_days(first, "day", cutoff, f"{root}/archive")
+    grown = sinks.publish(first.unionByName(spark.createDataFrame([("b", dt.date(2026, 5, 1))], first.schema)), "grown_values")
+    sinks.purge_days("grown_values", "day", sinks.archive_days(grown, "day", cutoff, f"{root}/archive"))
+    assert spark.table("grown_values_current").count() == 2
 
 
 def test_compaction_keeps_the_same_bag_of_rows(spark):
