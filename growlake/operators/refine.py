@@ -21,7 +21,7 @@ from growlake.functions import columns as C
 from growlake.functions.lookups import (
     CANONICAL_UNITS, FAMILY_SPELLINGS, MAINTENANCE_STATUSES, MAINTENANCE_TYPE_REPAIRS,
     OPERATING_STATUSES, LIFECYCLE_STAGES, PLAUSIBLE_RANGES, SENSOR_STATUSES, STATUS_REPAIRS,
-    UNIT_CONVERSIONS,
+    UNIT_CONVERSIONS, WIDE_SENSOR_KEYS,
 )
 from growlake.sources.raw import ELEMENT, NESTED, PAYLOAD, field_text, vtext, with_payload
 
@@ -388,6 +388,9 @@ def _all_rule_projections():
                               "sensor_type": ENVIRONMENTAL.fields[2].value(sensor["sensor_type"])})
     filters = [F.when(fam.element_filter(), F.lit(True)).otherwise(F.lit(False)).alias("_keep_" + fam.name)
                for fam in FAMILIES if fam.element_filter is not None]
+    # Wide payloads are read elsewhere if they hold any known quantity.
+    wide = F.coalesce(*[C.to_double(vtext("$." + k, PAYLOAD)) for k in WIDE_SENSOR_KEYS]).isNotNull()
+    filters.append((wide & (F.trim(vtext("$.event_type")) == "sensor.telemetry")).alias("_wide"))
     value_cols = [*[F.col("_t_" + n) for n in names],
                   *[f.value(F.col("_t_" + f.name)).alias(k) for k, f in specs.items()],
                   conv["sensor_value"].alias("_v_conv_sensor_value"), *filters]
@@ -407,6 +410,8 @@ def _all_rule_projections():
             cond = cond & F.col("_keep_" + fam.name)
         errors = (F.when(cond, C.rule_array(rules)) if errors is None
                   else errors.when(cond, C.rule_array(rules)))
+    empty = F.col("family").isin(*ENVIRONMENTAL.families) & ~F.coalesce("_wide", F.lit(False))
+    errors = errors.when(empty, F.array(F.lit("sensor_value_missing")))
     asset = F.when(F.col("family") == "maintenance", F.col(_value_key(MAINTENANCE.fields[3])))
     site = F.when(F.col("family") == "facility", F.col(_value_key(FACILITY.fields[1])))
     out_cols = [C.clean_text("_t_event_id").alias("event_id"), errors.alias("errors"), asset.alias("_asset"),

@@ -83,8 +83,8 @@ def typed(spark: SparkSession, base: str, fam: R.Family, els: DataFrame | None =
 
 def refine_family(spark: SparkSession, base: str, fam: R.Family, columns: list[str] | None = None,
                   enrich=None) -> DataFrame:
-    """Refine one family: publish a new version of its silver table and append
-    its failed copies, with the failed rule names, to the quarantine table.
+    """Refine one family: publish a new version of its silver table, and one of
+    the table of its failed copies with the failed rule names.
 
     PII columns are hashed inside the typed projection, before any write.
     """
@@ -98,7 +98,7 @@ def refine_family(spark: SparkSession, base: str, fam: R.Family, columns: list[s
     out = sinks.publish(valid.select(*cols), f"silver_{fam.name}")
     failed = t.filter(F.size("errors") > 0).select(
         F.col("raw_id").cast("long"), F.col("position").cast("int"), "event_id", "family", "errors")
-    failed.write.mode("append").parquet(sinks.table_for(spark, "quarantine", base) + f"/{fam.name}")
+    sinks.publish(failed, f"rejected_{fam.name}")
     t.unpersist()
     return out
 
@@ -209,10 +209,18 @@ def _iso_time(text: Column) -> Column:
 
 
 def flatten_envelope(spark: SparkSession, base: str) -> DataFrame:
-    """Nested-envelope elements lifted to flat rows with documented payload renames."""
-    els = R.route(elements(spark, base)).filter(has_payload())
-    p = F.try_variant_get(F.col(ELEMENT), "$.payload", "map<string,string>")
-    payload = F.transform_keys(p, lambda k, v: F.coalesce(
+    """Nested-envelope elements lifted to flat rows with documented payload renames.
+
+    Where a payload holds both the old and the new name of a field, the old
+    one's value counts unless it is null, as in refinement.
+    """
+    els = R.route(elements(spark, base)).filter(has_payload()).withColumn(
+        "_p", F.try_variant_get(F.col(ELEMENT), "$.payload", "map<string,string>"))
+    p = F.col("_p")
+    beaten = F.array(*[F.when(F.map_contains_key(p, s) & F.map_contains_key(p, d), F.when(p[s].isNotNull(), d).otherwise(F.lit(s)))
+                       for s, d in PAYLOAD_RENAMES.items()])
+    els = els.withColumn("_beaten", F.array_compact(beaten))
+    payload = F.transform_keys(F.map_filter(p, lambda k, v: ~F.array_contains("_beaten", k)), lambda k, v: F.coalesce(
         *[F.when(k == F.lit(s), F.lit(d)) for s, d in PAYLOAD_RENAMES.items()], k))
     env = ["event_id", "event_type", "schema_version", "facility_id", "zone_id",
            "correlation_id", "producer_id", "environment"]
