@@ -6,7 +6,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growlake.functions import columns as C
@@ -17,10 +17,12 @@ from growlake.plans import bronze as B
 from growlake.plans import equipment as E
 from growlake.plans import model as M
 from growlake.plans.bronze import elements
+from growlake.plans.merging import merge_windows
 from growlake.session import use_utc
 from growlake.sources import sinks
 from growlake.sources.raw import vtext
 from growlake.sources.tables import TYPED_TABLES, read_table, table_path
+from growlake.streaming.live import live_folder
 
 WIRE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
@@ -136,37 +138,21 @@ def replay_quarantined_equipment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_equipment_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Per daily ingestion window: rows read, and events inserted, updated or unchanged
-    when each window is merged in order into a target keyed by event_id.
+    """Merge newly ingested equipment readings into one table by event; returns the log of all daily windows.
 
-    The outcome of the ordered merges is computed declaratively: an event is
-    inserted in the first window that holds it, and afterwards compared with
-    its version from the previous window that held it.
+    A later call reads only windows that are new or have grown, so that a
+    rerun changes nothing.
     """
-    r = E.readings(spark, base).withColumn("_w", F.date_trunc("day", "ingested_at"))
-    lo = r.select(F.min("_w")).scalar()
-    hi = r.select(F.max("_w")).scalar()
-    windows = spark.range(1).select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("window_start"))
-    value_cols = [c for c in r.columns if c not in ("ingested_at", "_w")]
-    latest = r.groupBy("event_id", "_w").agg(
-        F.max_by(F.struct(*[c for c in value_cols if c != "event_id"]), F.col("ingested_at")).alias("_v"))
-    w = Window.partitionBy("event_id").orderBy("_w")
-    prev = F.lag("_v").over(w)
-    action = (F.when(prev.isNull(), "inserted")
-              .when(~F.col("_v").eqNullSafe(prev), "updated").otherwise("unchanged"))
-    acts = latest.select("_w", action.alias("action")).groupBy("_w").agg(
-        F.count_if(F.col("action") == "inserted").alias("rows_inserted"),
-        F.count_if(F.col("action") == "updated").alias("rows_updated"),
-        F.count_if(F.col("action") == "unchanged").alias("rows_unchanged"))
-    reads = r.groupBy("_w").agg(F.count("*").alias("rows_read"))
-    j = windows.join(reads, windows["window_start"] == reads["_w"], "left").drop("_w") \
-        .join(acts, windows["window_start"] == acts["_w"], "left")
-    zero = F.lit(0).cast("long")
-    return j.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
-                    F.coalesce("rows_read", zero).alias("rows_read"),
-                    F.coalesce("rows_inserted", zero).alias("rows_inserted"),
-                    F.coalesce("rows_updated", zero).alias("rows_updated"),
-                    F.coalesce("rows_unchanged", zero).alias("rows_unchanged"))
+    use_utc(spark)
+    merged = merge_windows(read_table(spark, base, "equipment_readings"), live_folder(spark, "merged_equipment", base, "equipment_readings"))
+    # A window that grew has an entry for each merge; its later ones read all of it again.
+    log = merged.groupBy("window_start").agg(F.max("rows_read").alias("rows_read"), F.max("events").alias("events"),
+                                             F.sum("rows_inserted").alias("rows_inserted"), F.sum("rows_updated").alias("rows_updated"))
+    day = F.expr("INTERVAL 1 DAY")
+    windows = log.agg(F.explode(F.sequence(F.min("window_start"), F.max("window_start"), day)).alias("window_start"))
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("rows_read", "rows_inserted", "rows_updated")]
+    unchanged = F.greatest(F.col("events") - F.col("rows_inserted") - F.col("rows_updated"), F.lit(0)).alias("rows_unchanged")
+    return windows.join(log, "window_start", "left").select("window_start", (F.col("window_start") + day).alias("window_end"), *counts, unchanged)
 
 
 def union_families(spark: SparkSession, base: str) -> DataFrame:
