@@ -291,18 +291,19 @@ def _family_projections(fam: Family):
     return keep, text_cols, value_cols, out + [C.rule_array(rules).alias("errors")]
 
 
-def typed_family(elements: DataFrame, fam: Family) -> DataFrame:
+def typed_family(elements: DataFrame, fam: Family, every: bool = False) -> DataFrame:
     """Typed rows of one family for every element copy, with `errors`.
 
     Keeps raw_id, position, received_at and family beside the typed fields.
     Registry checks (orphans) are added by `with_registry_rules`. The work
     is staged as three projections: lift the payload once, extract every
     field's text, then type and validate, so no variant lookup repeats.
+    With `every`, elements that the family leaves to other jobs come too.
     """
     keep, text_cols, value_cols, out_cols = _cached(("family", fam.name), lambda: _family_projections(fam))
     routed = route(elements).filter(F.col("family").isin(*fam.families))
     routed = with_payload(routed)
-    if fam.element_filter is not None:
+    if fam.element_filter is not None and not every:
         routed = routed.filter(fam.element_filter())
     texts = routed.select(*keep, *text_cols)
     typed = texts.select(*keep, *value_cols)

@@ -51,14 +51,22 @@ def bronze_ingest(spark: SparkSession, base: str) -> DataFrame:
 def route_families(spark: SparkSession, base: str) -> DataFrame:
     """Canonical family (or quarantine) of every parsed element.
 
-    The routed elements are written once, partitioned by family, so each
-    family folder is that family's table and unknown types land in the
-    quarantine folder; silver refinement types each family's columns.
+    Each family gets a table of its events with its own typed columns, which
+    SQL reads as `events_<family>`. Auxiliary events and those of unknown type
+    keep their JSON, in `events_auxiliary` and `events_quarantine`. The table
+    `routed_families` holds the JSON of all elements by family.
     """
-    routed = R.route(elements(spark, base)).select(
+    parsed = elements(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = R.route(parsed).select(
         F.col("raw_id").cast("long"), F.col("position").cast("int"), F.col("event_id_text").alias("event_id"),
         "event_type", "family", raw_json().alias("raw_json"))
     table = sinks.publish(routed, "routed_families", {"p_family": F.col("family")})
+    for fam in R.FAMILIES:
+        events = R.typed_family(parsed, fam, every=True)
+        sinks.publish(events.select("raw_id", "position", "family", *[field.name for field in fam.fields]), f"events_{fam.name}")
+    for name in ("auxiliary", "quarantine"):
+        sinks.publish(table.filter(F.col("family") == name), f"events_{name}")
+    parsed.unpersist()
     return table.select("raw_id", "position", "event_id", "event_type", "family")
 
 

@@ -32,7 +32,7 @@ RUN_LOG_SCHEMA = ("run_id string, pipeline string, step string, status string, s
 
 
 def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Run the refresh and return its run log (one row per step)."""
+    """Run the refresh, and store and return its run log (one row per step)."""
     use_utc(spark)
     run_id = run_id or R.new_run_id()
     root = root or sinks.new_table_path(spark, "refresh")
@@ -79,7 +79,9 @@ def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id:
     step("silver_equipment", lambda: raw_count, silver, True)
     step("gold_equipment", lambda: read_table(spark, base, "equipment_readings").count(), gold, True)
     step("kpi_data_quality", lambda: read_table(spark, base, "equipment_readings").count(), kpi, False)
-    return spark.createDataFrame(log, RUN_LOG_SCHEMA)
+    entries = spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1)
+    entries.write.mode("append").parquet(sinks.table_for(spark, "run_log", base))
+    return entries
 
 
 def _ts(epoch: float):
@@ -95,8 +97,14 @@ def bronze_to_gold_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """The run log of one refresh: rows read, written and quarantined, duration, outcome."""
-    return run_refresh(spark, base)
+    """The stored log of all refreshes of these tables: rows read, written and quarantined, duration, outcome.
+
+    Where none has run yet, the first one runs now.
+    """
+    path = sinks.table_for(spark, "run_log", base)
+    if not sinks.path_exists(spark, path):
+        run_refresh(spark, base)
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
 
 
 #: Fields compared per table, and the family of raw events that holds their state.
