@@ -147,6 +147,26 @@ def test_lines_with_a_changed_word_or_letter_go(spark):
     assert found == {i: "" if i % 2 else text for i, text in enumerate(texts)}
 
 
+def test_similar_lines_among_many_with_the_same_words_go(spark):
+    def share(word, of):
+        return int.from_bytes(xxhash.xxh64_digest(word.encode(), 42), "big", signed=True) % of
+
+    # Made-up long words that lead the hashes of their lines: they hold two of four shares.
+    leading = [word * 3 for word in words(31, 4000).split() if len(word) == 8 and xxhash.xxh64_intdigest((word * 3).encode(), 42) > 0.95 * 2**64]
+    common = next([a, b, c] for a in leading for b in leading for c in leading
+                  if a != b and share(a, 4) == share(b, 4) != share(c, 4))
+    chance = random.Random(32)
+    rest = [["".join(chance.choices("bcdfghjklmnprstvw", k=3)) for _ in range(24)] for _ in range(120)]
+    texts = [" ".join(common + one) for one in rest]
+    for one in rest[:20]:  # other words lead the other two of four shares
+        others = {share(word, 4) for word in one} - {share(word, 4) for word in common}
+        led = {max((word for word in one if share(word, 4) == i), key=lambda word: xxhash.xxh64_intdigest(word.encode(), 42)) for i in others}
+        texts.append(" ".join(common + [word[:2] + "z" if word in led else word for word in one]))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.doc_id: row.text for row in lines.drop_repeated_lines(rows).collect()}
+    assert found == {i: text if i < 120 else "" for i, text in enumerate(texts)}
+
+
 def test_repeated_strings_equal_brute_force(spark, monkeypatch):
     passage, chance = words(11, 40), random.Random(12)
     texts = [words(100 + i, 15)[: chance.randint(0, 90)] + passage[chance.randint(0, 9) :] + str(i) * 3 for i in range(60)]
