@@ -12,6 +12,7 @@ import time
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,7 @@ def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id:
 
     raw = read_table(spark, base, "raw_events")
     raw_count = raw.count()
+    parsed = B.elements(spark, base).persist(StorageLevel.MEMORY_AND_DISK)  # read by every step below
 
     def bronze() -> tuple[int, int]:
         t = sinks.write_bronze(bronze_rows(B.elements(spark, base)), f"{root}/bronze")
@@ -79,6 +81,7 @@ def run_refresh(spark: SparkSession, base: str, root: str | None = None, run_id:
     step("silver_equipment", lambda: raw_count, silver, True)
     step("gold_equipment", lambda: read_table(spark, base, "equipment_readings").count(), gold, True)
     step("kpi_data_quality", lambda: read_table(spark, base, "equipment_readings").count(), kpi, False)
+    parsed.unpersist()
     entries = spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1)
     entries.write.mode("append").parquet(sinks.table_for(spark, "run_log", base))
     return entries
