@@ -137,12 +137,12 @@ def fact_table(spark: SparkSession, base: str, fact: str) -> DataFrame:
 
 def unmatched_keys(fact: DataFrame, dimensions: dict[str, DataFrame]) -> int:
     """How many distinct keys of a written fact find no row or several rows in their dimension."""
-    missing = 0
-    for key in set(fact.columns) & set(KEYS):
-        members = dimensions[key.removesuffix("_key")].groupBy(F.col("surrogate_key").alias(key)).agg(F.count("*").alias("_n"))
-        used = fact.select(key).filter(F.col(key).isNotNull()).distinct()
-        missing += used.join(members.filter("_n = 1"), key, "left_anti").count()
-    return missing
+    keys = [key for key in KEYS if key in fact.columns]
+    members = reduce(DataFrame.unionByName, [dimensions[key.removesuffix("_key")].select(F.lit(key).alias("name"), F.col("surrogate_key").alias("key"))
+                                             for key in keys])
+    single = members.groupBy("name", "key").agg(F.count("*").alias("_n")).filter("_n = 1")
+    used = fact.select(F.inline(F.array(*[F.struct(F.lit(key).alias("name"), F.col(key).alias("key")) for key in keys])))
+    return used.filter("key is not null").distinct().join(single, ["name", "key"], "left_anti").count()
 
 
 def telemetry_facts(spark: SparkSession, base: str) -> DataFrame:
