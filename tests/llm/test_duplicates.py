@@ -167,6 +167,23 @@ def test_similar_lines_among_many_with_the_same_words_go(spark):
     assert found == {i: text if i < 120 else "" for i, text in enumerate(texts)}
 
 
+def test_lines_with_only_common_words_in_common_share_no_block(spark, monkeypatch):
+    chance, written, staged = random.Random(41), {}, lines.staged
+    common = words(42, 60).split()
+    own = [["".join(chance.choices("bcdfghjklmnprstvw", k=16)) for _ in range(3)] for _ in range(300)]  # made-up rare words
+    texts = [" ".join(chance.sample(common, 12) + one) for one in own]
+
+    def counted(df, name):
+        table = staged(df, name)
+        written[name] = table.count()
+        return table
+
+    monkeypatch.setattr(lines, "staged", counted)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert lines.drop_repeated_lines(rows).where("n_removed > 0").count() == 0
+    assert written["shared-blocks"] == 0
+
+
 def test_repeated_strings_equal_brute_force(spark, monkeypatch):
     passage, chance = words(11, 40), random.Random(12)
     texts = [words(100 + i, 15)[: chance.randint(0, 90)] + passage[chance.randint(0, 9) :] + str(i) * 3 for i in range(60)]
