@@ -184,6 +184,17 @@ def test_lines_with_only_common_words_in_common_share_no_block(spark, monkeypatc
     assert written["shared-blocks"] == 0
 
 
+def test_similar_lines_with_few_whole_words_in_common_go(spark):
+    chance, texts = random.Random(51), []
+    for _ in range(20):
+        # Made-up words: four long ones stay, and each of the others has one letter changed.
+        long, short = [["".join(chance.choices("bcdfghjklmnprstvw", k=k)) for _ in range(n)] for k, n in ((14, 4), (8, 26))]
+        texts += [" ".join(long + short), " ".join(long + [word[:3] + "z" + word[4:] for word in short])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.doc_id: row.text for row in lines.drop_repeated_lines(rows).collect()}
+    assert found == {i: "" if i % 2 else text for i, text in enumerate(texts)}
+
+
 def test_repeated_strings_equal_brute_force(spark, monkeypatch):
     passage, chance = words(11, 40), random.Random(12)
     texts = [words(100 + i, 15)[: chance.randint(0, 90)] + passage[chance.randint(0, 9) :] + str(i) * 3 for i in range(60)]
