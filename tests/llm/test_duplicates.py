@@ -184,6 +184,28 @@ def test_lines_with_only_common_words_in_common_share_no_block(spark, monkeypatc
     assert written["shared-blocks"] == 0
 
 
+def test_lines_that_share_a_passage_are_not_all_compared(spark, monkeypatch):
+    chance, written, staged = random.Random(61), {}, lines.staged
+
+    def made_up(count, letters):
+        return ["".join(chance.choices("bcdfghjklmnprstvw", k=letters)) for _ in range(count)]
+
+    passage = made_up(10, 14)  # the longest words of every line
+    texts = [" ".join(made_up(30 + i % 40, 8) + passage) for i in range(200)]
+    texts += [text.replace(text.split()[7], "other", 1) for text in texts[:20]]
+
+    def counted(df, name):
+        table = staged(df, name)
+        written[name] = table.count()
+        return table
+
+    monkeypatch.setattr(lines, "staged", counted)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.doc_id: row.text for row in lines.drop_repeated_lines(rows).collect()}
+    assert found == {i: text if i < 200 else "" for i, text in enumerate(texts)}
+    assert written["line-pairs"] < 2000
+
+
 def test_similar_lines_with_few_whole_words_in_common_go(spark):
     chance, texts = random.Random(51), []
     for _ in range(20):
