@@ -74,20 +74,34 @@ def exact_percentile(df: DataFrame, group: Sequence[str], value: str, q: float,
     return agg.select(*group, (F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_frac")).alias(out))
 
 
-def prefix_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+def prefix_max_before(df: DataFrame, order: str, value: str, out: str, ahead: Column | None = None) -> DataFrame:
     """Add `out`: the largest `value` over rows whose `order` (a timestamp) is
     strictly smaller. Rows tied on `order` never see each other.
 
     Distinct `order` values are grouped by minute; within a minute a running
     maximum over earlier distinct values, and across minutes the maxima of
     the minutes before, give the answer.
+
+    With `ahead`, an interval, only maxima that are further than that ahead of
+    the row's own `value` are sought, and `out` may be null instead of others.
+    Most rows are ruled out by the maximum up to the end of their hour, from a
+    table with one row per hour, and so are not shuffled by `order`.
     """
     per_key = df.groupBy(order).agg(F.max(value).alias("_kmax")).withColumn(
         "_m", F.date_trunc("minute", F.col(order)))
     within = Window.partitionBy("_m").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = per_key.withColumn("_lmax", F.max("_kmax").over(within))
-    minutes = per_key.groupBy("_m").agg(F.max("_kmax").alias("_mm"))
+    # From the rows themselves: combined before the shuffle, they leave one row per minute and task.
+    minutes = df.groupBy(F.date_trunc("minute", F.col(order)).alias("_m")).agg(F.max(value).alias("_mm"))
     carry = minutes.select("_m", F.max("_mm").over(
         Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
     keyed = local.join(carry, "_m").select(order, F.greatest(F.col("_lmax"), F.col("_carry")).alias(out))
-    return df.join(keyed, order, "left")
+    if ahead is None:
+        return df.join(keyed, order, "left")
+    hours = minutes.groupBy(F.date_trunc("hour", "_m").alias("_h")).agg(F.max("_mm").alias("_hm"))
+    upto = hours.select("_h", F.max("_hm").over(Window.orderBy("_h")).alias("_upto"))
+    bounded = df.withColumn("_h", F.date_trunc("hour", F.col(order))).join(F.broadcast(upto), "_h", "left")
+    behind = F.coalesce(F.col(value) < F.col("_upto") - ahead, F.lit(False))
+    sought = bounded.filter(behind).select(df.columns).join(keyed, order, "left")
+    others = bounded.filter(~behind).select(*df.columns, F.lit(None).cast(df.schema[value].dataType).alias(out))
+    return sought.unionByName(others)

@@ -92,3 +92,18 @@ def test_prefix_max_before_ignores_ties(spark):
     d = spark.createDataFrame([(t[0], 5), (t[1], 3), (t[1], 9), (t[2], 1), (t[4], 2)], "o timestamp, v long")
     got = sorted((r.o, r.v, r.m) for r in prefix_max_before(d, "o", "v", "m").collect())
     assert [x[2] for x in got] == [None, 5, 5, 9, 9]
+
+
+def test_prefix_max_before_seeks_only_rows_far_behind(spark):
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Minutes of arrival and of the event; nulls, a repeated row, ties and a day between arrivals.
+    rows = [(0, 0), (50, 49), (50, 49), (55, -20), (61, 60), (61, -61), (None, 5), (70, None), (1500, 1499), (1501, 61), (1502, 1400)]
+    at = [[None if m is None else t0 + dt.timedelta(minutes=m) for m in row] for row in rows]
+    d = spark.createDataFrame([(i, *row) for i, row in enumerate(at)], "id int, o timestamp, v timestamp")
+    hour = dt.timedelta(hours=1)
+    every = {r.id: (r.o, r.v, r.m) for r in prefix_max_before(d, "o", "v", "m").collect()}
+    found = {r.id: (r.o, r.v, r.m) for r in prefix_max_before(d, "o", "v", "m", F.expr("interval 1 hour")).collect()}
+    assert len(found) == len(rows) and all(found[i][:2] == every[i][:2] for i in every)
+    ahead = {i for i, (_, v, m) in every.items() if v and m and m - v > hour}
+    assert ahead == {3, 5, 9, 10} and all(found[i] == every[i] for i in ahead)
+    assert [found[i][2] for i in (0, 1, 2, 4, 6, 7, 8)] == [None] * 7
