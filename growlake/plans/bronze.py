quarantine_rate: parse the raw bodies once per use

Symptom: quarantine_rate takes 96.4 CPU seconds for 21 MB of raw events.
Evidence: The plan scans the bodies for four parts of the answer. In each, the filter on corrupt bodies is pushed below the parse, so that every body is parsed again for the filter alone.
Fix: Whether a row is corrupt is now told by its missing element, which is known after the parse. Events with and without an id are counted in one grouping, which saves a scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1430 -> 925 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.63 GB, longest task 58 -> 45 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8362 -> 3918 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.76 GB, longest task 210 -> 159 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1697 -> 1020 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.63 GB, longest task 92 -> 66 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -168,19 +168,20 @@ def quarantine_log(spark: SparkSession, base: str, run_id: str | None = None) ->
 
 def quarantine_rate(spark: SparkSession, base: str) -> DataFrame:
     """Share of incoming deduplicated bronze events that refinement quarantined."""
-    els = elements(spark, base)
+    # Only corrupt rows have no element. Told so, Spark filters what it has parsed; else it parses each body again to filter bodies first.
+    els = elements(spark, base).withColumn("is_corrupt", F.col(ELEMENT).isNull())
     log = R.quarantine_log_rows(els, _asset_ids(spark, base), _site_ids(spark, base), "rate").filter(
         F.col("position").isNotNull()).select(
         "raw_id", "position").distinct().withColumn("_flag", F.lit(1))
     routed = R.route(els).filter(F.col("family") != "auxiliary")
-    flagged = routed.join(log, ["raw_id", "position"], "left").select(
-        F.col("event_id_text").alias("eid"), F.col("_flag").isNotNull().alias("flagged"))
-    per_id = flagged.filter(F.col("eid").isNotNull()).groupBy("eid").agg(
-        F.max(F.col("flagged").cast("int")).alias("q")).select("q")
-    null_ids = flagged.filter(F.col("eid").isNull()).select(F.lit(1).alias("q"))
-    corrupt = els.filter("is_corrupt").select(F.lit(1).alias("q"))
-    tot = per_id.unionByName(null_ids).unionByName(corrupt).agg(
-        F.count("*").alias("incoming"), F.sum("q").alias("quarantined"))
+    flagged = routed.join(log, ["raw_id", "position"], "left")
+    copies = flagged.groupBy("event_id_text").agg(F.count("*").alias("copies"), F.max(F.col("_flag").isNotNull().cast("long")).alias("flagged"))
+    # Elements without an id can't be told to be copies, so each of them counts, as quarantined.
+    no_id = F.col("event_id_text").isNull()
+    events = copies.select(F.when(no_id, F.col("copies")).otherwise(F.lit(1)).alias("incoming"),
+                           F.when(no_id, F.col("copies")).otherwise(F.col("flagged")).alias("quarantined"))
+    corrupt = els.filter("is_corrupt").agg(F.count("*").alias("incoming"), F.count("*").alias("quarantined"))
+    tot = events.unionByName(corrupt).agg(F.sum("incoming").alias("incoming"), F.sum("quarantined").alias("quarantined"))
     value = F.when(F.col("incoming") > 0, F.lit(100.0) * F.col("quarantined") / F.col("incoming"))
     return tot.select(F.lit("ALL").alias("facility_id"),
                       *C.kpi_columns(value, 0.5, value < F.lit(0.5)))

@@ -103,6 +103,23 @@ def test_flatten_envelope_renames_payload_keys(spark, base):
     assert row.timestamp == dt.datetime(2026, 4, 13, 2, 0)
 
 
+def test_quarantine_rate_counts_copies_once_and_parses_once_per_use(spark, base, table_dir):
+    # Made up: two events without an id, and a corrupt body and an event that come twice.
+    more = [(10, T0, json.dumps([equipment(None), equipment(None)])), BODIES[4], BODIES[1]]
+    raw = spark.createDataFrame([(i, t, f"posted/{i}.json", b) for i, t, b in [*BODIES, *more]],
+                                "raw_id long, received_at timestamp, source_path string, body string")
+    raw.write.parquet(f"{table_dir}/raw_events.parquet")
+    for name in ("assets", "farm_sites"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{table_dir}/{name}.parquet")
+    rate = B.quarantine_rate(spark, table_dir)
+    # Of a, b, c, e, f and g those that fail are c, e and g.
+    assert rate.first().value == pytest.approx(100 * (3 + 2 + 3) / (6 + 2 + 3))
+    # The events, their failed rules and the corrupt bodies.
+    assert rate._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 3
+    raw.filter("raw_id = 3").write.mode("overwrite").parquet(f"{table_dir}/raw_events.parquet")
+    assert B.quarantine_rate(spark, table_dir).first().value is None
+
+
 def test_single_pass_quarantine_matches_per_family_rules(spark, sf001):
     els = B.elements(spark, sf001)
     one = B.quarantine_log(spark, sf001, R.new_run_id()).filter(F.col("family").isin(*[f for fam in R.FAMILIES for f in fam.families]))
