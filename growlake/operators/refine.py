quarantine_rate, quarantine_log: look up only the fields that an element's family has

Symptom: Checking the rules is the slowest stage of quarantine_rate.
Evidence: The single pass over all families looked up every field of every family in each element, and a look-up of a missing field reads all keys of the element.
Fix: A field is looked up only in elements of the families that have it. The event id is still read from all, as the log names it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1430 -> 925 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.63 GB, longest task 58 -> 45 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8362 -> 3918 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.76 GB, longest task 210 -> 159 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1697 -> 1020 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.63 GB, longest task 92 -> 66 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -377,7 +377,10 @@ def _value_key(f: Field) -> str:
 
 def _all_rule_projections():
     names = sorted({f.name for fam in FAMILIES for f in fam.fields})
-    text_cols = [field_text(n).alias("_t_" + n) for n in names]
+    readers = {n: [one for fam in FAMILIES if n in {f.name for f in fam.fields} for one in fam.families] for n in names}
+    # The log names every element's event; other fields are looked up only in elements of families that have them.
+    text_cols = [(field_text(n) if n == EVENT_ID.name else F.when(F.col("family").isin(*readers[n]), field_text(n))).alias("_t_" + n)
+                 for n in names]
     specs: dict[str, Field] = {}
     for fam in FAMILIES:
         for f in fam.fields:
@@ -424,7 +427,7 @@ def all_rule_failures(elements: DataFrame) -> DataFrame:
     """Rule failures of every family for every element copy in a single pass.
 
     Each distinct field's text, and each distinct (field, cleaning) value, is
-    computed once in its own projection for all families; the family's rule
+    computed once in its own projection for all families that have it; the family's rule
     array is then picked by a CASE on the family over plain column
     comparisons. The bodies are parsed and scanned once however many
     families there are. Adds the columns needed for registry checks:

@@ -120,6 +120,17 @@ def test_quarantine_rate_counts_copies_once_and_parses_once_per_use(spark, base,
     assert B.quarantine_rate(spark, table_dir).first().value is None
 
 
+def test_fields_are_looked_up_only_in_families_that_have_them(spark):
+    texts = {str(one).rsplit(" AS ", 1)[1].strip("'>`"): str(one) for one in R._all_rule_projections()[0]}
+    assert "family" in texts["_t_vibration_vps"] and "family" not in texts["_t_event_id"]
+    # Made up: fields of other families change nothing, whatever they hold.
+    foreign = {"sensor_value": "n/a", "water_ph": 99, "priority": {"a": 1}, "health_score": -5}
+    bodies = [json.dumps([equipment("a"), equipment("b", health=145.0)]), json.dumps([equipment("a", **foreign), equipment("b", health=145.0, **foreign)])]
+    raw = spark.createDataFrame([(i, T0, "posted", b) for i, b in enumerate(bodies)], "raw_id long, received_at timestamp, source_path string, body string")
+    found = {(r.raw_id, r.event_id): r.errors for r in R.all_rule_failures(parse_bodies(raw)).collect()}
+    assert found == {(0, "a"): [], (0, "b"): ["health_range"], (1, "a"): [], (1, "b"): ["health_range"]}
+
+
 def test_single_pass_quarantine_matches_per_family_rules(spark, sf001):
     els = B.elements(spark, sf001)
     one = B.quarantine_log(spark, sf001, R.new_run_id()).filter(F.col("family").isin(*[f for fam in R.FAMILIES for f in fam.families]))
